@@ -388,3 +388,27 @@ def order_cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+HISTORY_PAYLOAD = ["filial_id", "state", "deal_date", "person_id", "total_amount"]
+
+
+def merge_order_runs(spark: SparkSession, table_path: str, batch: DataFrame, tag: str) -> bool:
+    """Upsert landed order rows into the current-orders table keyed by ``deal_id``."""
+    from unfurl.sinks.merge import merge_upsert
+    return merge_upsert(spark, table_path, batch, tag, "deal_id", HISTORY_PAYLOAD,
+                        slot=list(landing.ORDER_DOC_SLOT))
+
+
+def merge_order_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Upsert every landed run into one current-orders table (newest landing wins, nothing is
+    deleted), then apply the latest run again to show the merge is idempotent."""
+    from unfurl.session import scratch_dir
+    from unfurl.sinks.merge import read_merged
+    path = table_path or scratch_dir(spark, "current_orders")
+    docs = landing.order_docs(spark, root, distinct=False)
+    runs = sorted(r["run_date"] for r in docs.select("run_date").distinct().collect())
+    merge_order_runs(spark, path, docs, tag="runs:" + ",".join(str(r) for r in runs))
+    latest = runs[-1]
+    merge_order_runs(spark, path, docs.filter(F.col("run_date") == F.lit(latest)), tag=f"runs:{latest}")
+    return read_merged(spark, path, "deal_id", HISTORY_PAYLOAD)

@@ -60,17 +60,35 @@ def table_exists(spark: SparkSession, table_path: str) -> bool:
     return current_version(spark, table_path) is not None
 
 
-def replace_table(df: DataFrame, table_path: str, version: str | None = None) -> str:
-    """Write ``df`` as the new current version of the table at ``table_path``; returns its folder.
+def write_version(df: DataFrame, table_path: str, version: str) -> str:
+    """Write ``df`` as version folder ``version`` of the table without publishing it.
 
-    ``version`` names the version folder; reusing a name (a restarted job) rewrites that folder
-    from scratch before publishing it.
+    Rewrites the folder from scratch, so a version left half-written by a stopped job is
+    simply redone.
     """
-    spark = df.sparkSession
-    name = version or f"v-{uuid.uuid4().hex}"
-    folder = f"{table_path.rstrip('/')}/{name}"
+    folder = f"{table_path.rstrip('/')}/{version}"
     df.write.mode("overwrite").parquet(folder)
-    _write_text_atomic(spark, f"{table_path.rstrip('/')}/{POINTER}", name)
+    return folder
+
+
+def staged_complete(spark: SparkSession, table_path: str, version: str) -> bool:
+    """Whether version folder ``version`` was completely written (its job committed)."""
+    fs, hpath = _fs(spark, f"{table_path.rstrip('/')}/{version}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
+def publish_version(spark: SparkSession, table_path: str, version: str) -> None:
+    """Make ``version`` the table's current version with one atomic pointer swap."""
+    if not staged_complete(spark, table_path, version):
+        raise FileNotFoundError(f"version {version} of {table_path} is not complete")
+    _write_text_atomic(spark, f"{table_path.rstrip('/')}/{POINTER}", version)
+
+
+def replace_table(df: DataFrame, table_path: str, version: str | None = None) -> str:
+    """Write ``df`` as the new current version of the table at ``table_path``; returns its folder."""
+    name = version or f"v-{uuid.uuid4().hex}"
+    folder = write_version(df, table_path, name)
+    publish_version(df.sparkSession, table_path, name)
     return folder
 
 

@@ -41,3 +41,19 @@ def api_responses(spark: SparkSession, root: str, distinct: bool = True) -> Data
 def endpoints(spark: SparkSession, root: str) -> DataFrame:
     """The entity registry: ``entity``, ``url``, ``need_date``."""
     return read_table(spark, root, "endpoints")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing table read as a stream of newly landed files.
+
+    Works whether the table is one Parquet file or a folder of them: the folder holding it is
+    streamed with a file-name filter. The schema comes from the table itself.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
