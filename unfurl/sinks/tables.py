@@ -77,6 +77,13 @@ def staged_complete(spark: SparkSession, table_path: str, version: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_version(spark: SparkSession, table_path: str, version: str) -> None:
+    """Remove an unpublished version folder written by ``write_version``."""
+    fs, hpath = _fs(spark, f"{table_path.rstrip('/')}/{version}")
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def publish_version(spark: SparkSession, table_path: str, version: str) -> None:
     """Make ``version`` the table's current version with one atomic pointer swap."""
     if not staged_complete(spark, table_path, version):
