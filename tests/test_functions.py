@@ -63,3 +63,8 @@ def test_envelope_prefers_entity_then_fixed_keys(spark):
     assert _envelope(spark, '{"data":5,"cashin":[{"a":1}]}', "cashin")[0] == "cashin"
     assert _envelope(spark, '{"x":1,"y":"s"}', "cashin")[0] is None
     assert F is not None
+
+
+def test_string_that_looks_like_an_array_is_not_an_envelope(spark):
+    assert _envelope(spark, '{"note":"[1,2]","z":[{"a":1}]}', "x")[:2] == ("z", ['{"a":1}'])
+    assert _envelope(spark, '{"data":"[{\\"a\\":1}]","rows":[]}', "x")[:2] == ("rows", [])

@@ -5,9 +5,10 @@ The rule: a top-level array is the records; in an object, the first of the entit
 failing those, the first array-valued key in document order; otherwise there are no records.
 Only the top level is searched.
 
-Everything is expressed with JVM-side JSON functions: ``from_json(body, 'map<string,string>')``
-keeps the keys in document order and each value as raw JSON text, ``json_array_length`` tests for
-an array without building it.
+Everything is expressed with JVM-side JSON functions: ``from_json(body, 'map<string,variant>')``
+keeps the keys in document order with typed values (for the array test) and
+``from_json(body, 'map<string,string>')`` gives each value's raw JSON text (for the records, whose
+field order must survive).
 """
 
 from __future__ import annotations
@@ -29,23 +30,41 @@ def is_json(body) -> Column:
 
 
 def top_level_map(body) -> Column:
-    """Top-level object as ``map<string,string>`` in document order; null for non-objects."""
+    """Top-level object as ``map<string,string>`` in document order (values as raw JSON text,
+    strings unquoted); null for non-objects."""
     return F.from_json(_col(body), "map<string,string>")
 
 
+def top_level_variants(body) -> Column:
+    """Top-level object as ``map<string,variant>`` in document order; values keep their JSON type."""
+    return F.from_json(_col(body), "map<string,variant>")
+
+
+def _as_array(value) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def is_array_body(body) -> Column:
+    """True when the (valid JSON) body is a top-level array."""
+    return _col(body).rlike(r"^\s*\[")
+
+
 def envelope_key(body, entity) -> Column:
-    """Name of the key holding the records, ``'array'`` for a bare array body, null if none."""
+    """Name of the key holding the records, ``'array'`` for a bare array body, null if none.
+
+    Value types are tested on the variant map, so a string that merely looks like an array
+    (``"[1,2]"``) is never taken for one; the map keeps document order for the fallback rule.
+    """
     b = _col(body)
-    m = top_level_map(b)
+    m = top_level_variants(b)
     candidates = F.array(_col(entity).cast("string"), *[F.lit(k) for k in PREFERRED_ENVELOPE_KEYS])
 
     def holds_array(k):
-        return F.json_array_length(F.try_element_at(m, k)).isNotNull()
+        return _as_array(F.try_element_at(m, k)).isNotNull()
 
     preferred = F.try_element_at(F.filter(candidates, holds_array), F.lit(1))
     first_array = F.try_element_at(F.filter(F.map_keys(m), holds_array), F.lit(1))
-    return (F.when(F.json_array_length(b).isNotNull(), F.lit("array"))
-            .otherwise(F.coalesce(preferred, first_array)))
+    return F.when(is_array_body(b), F.lit("array")).otherwise(F.coalesce(preferred, first_array))
 
 
 def record_array_text(body, key) -> Column:
@@ -55,15 +74,23 @@ def record_array_text(body, key) -> Column:
     return F.when(k == F.lit("array"), b).otherwise(F.try_element_at(top_level_map(b), k))
 
 
-def element_texts(array_text) -> Column:
+def record_array_variants(body, key) -> Column:
+    """The chosen record array as ``array<variant>`` (element types kept)."""
+    b = _col(body)
+    k = _col(key)
+    return F.when(k == F.lit("array"), F.from_json(b, "array<variant>")).otherwise(
+        _as_array(F.try_element_at(top_level_variants(b), k)))
+
+
+def element_texts(array_text, array_variants=None) -> Column:
     """Elements of a JSON array as compact JSON text in document field order.
 
-    Objects and arrays keep their field order; scalars are written as JSON (strings quoted,
-    JSON null as ``null``), which ``from_json(..., 'array<string>')`` alone would not do.
+    Objects and arrays keep their field order (raw text); scalars are written as JSON (strings
+    quoted, JSON null as ``null``), which ``from_json(..., 'array<string>')`` alone would not do.
     """
     a = _col(array_text)
     raw = F.from_json(a, "array<string>")
-    parsed = F.from_json(a, "array<variant>")
+    parsed = F.from_json(a, "array<variant>") if array_variants is None else array_variants
 
     def pick(text, value):
         as_json = F.to_json(value)

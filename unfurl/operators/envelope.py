@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.functions.envelope import element_texts, envelope_key, record_array_text
+from unfurl.functions.envelope import element_texts, envelope_key, record_array_text, record_array_variants
 
 
 def with_envelope(df: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
     """Add ``envelope`` (the chosen key, ``array`` or null) and ``n_records`` (its length)."""
     key = envelope_key(body, entity)
     return (df.withColumn("envelope", key)
-            .withColumn("n_records", F.json_array_length(record_array_text(body, "envelope"))))
+            .withColumn("n_records", F.size(record_array_variants(body, "envelope")))
+            .withColumn("n_records", F.when(F.col("n_records") >= 0, F.col("n_records"))))
 
 
 def unwrap_records(df: DataFrame, body: str = "body", entity: str = "entity",
@@ -23,10 +24,10 @@ def unwrap_records(df: DataFrame, body: str = "body", entity: str = "entity",
     JSON type. Bodies without records give no rows. The explode is a narrow ``Generate`` and keeps
     the input's partitioning.
     """
-    key = envelope_key(body, entity)
-    elems = element_texts(record_array_text(body, key))
-    out = df.select(*[c for c in df.columns if keep_body or c != body],
-                    F.posexplode(elems).alias("pos", "record"))
+    keyed = df.withColumn("_envelope", envelope_key(body, entity))
+    elems = element_texts(record_array_text(body, "_envelope"), record_array_variants(body, "_envelope"))
+    out = keyed.select(*[c for c in df.columns if keep_body or c != body],
+                       F.posexplode(elems).alias("pos", "record"))
     first = F.substring("record", 1, 1)
     kind = (F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array"))
             .when(first == '"', F.lit("string")).when(F.col("record") == "null", F.lit("null"))
