@@ -24,8 +24,10 @@ def cell(v, json_cols=False):
         pass
     if isinstance(v, (float, np.floating)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 6)
-    if isinstance(v, np.integer):
+        if math.isnan(f):
+            return None
+        return int(f) if f.is_integer() and abs(f) < 2 ** 53 else round(f, 6)
+    if isinstance(v, (int, np.integer)) and not isinstance(v, bool):
         return int(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()

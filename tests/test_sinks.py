@@ -46,11 +46,11 @@ def test_merge_one_run_at_a_time_equals_all_at_once(spark, sf001, scratch):
     docs = landing.order_docs(spark, sf001, distinct=False)
     runs = sorted(r.run_date for r in docs.select("run_date").distinct().collect())[:4]
     docs = docs.filter(F.col("run_date").isin(runs))
-    orders.merge_order_runs(spark, f"{scratch}/all", docs, "all")
+    orders.merge_order_runs(spark, f"{scratch}/all", docs)
     for run in runs:
-        orders.merge_order_runs(spark, f"{scratch}/each", docs.filter(F.col("run_date") == run), str(run))
-    assert not orders.merge_order_runs(spark, f"{scratch}/each", docs.filter(F.col("run_date") == runs[0]),
-                                       str(runs[0]))
+        orders.merge_order_runs(spark, f"{scratch}/each", docs.filter(F.col("run_date") == run))
+    assert not orders.merge_order_runs(spark, f"{scratch}/each", docs.filter(F.col("run_date") == runs[0]))
+    assert not orders.merge_order_runs(spark, f"{scratch}/all", docs)
     from unfurl.sinks.merge import read_merged
     a = read_merged(spark, f"{scratch}/all", "deal_id", orders.HISTORY_PAYLOAD)
     b = read_merged(spark, f"{scratch}/each", "deal_id", orders.HISTORY_PAYLOAD)

@@ -393,11 +393,12 @@ def order_cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
 HISTORY_PAYLOAD = ["filial_id", "state", "deal_date", "person_id", "total_amount"]
 
 
-def merge_order_runs(spark: SparkSession, table_path: str, batch: DataFrame, tag: str) -> bool:
-    """Upsert landed order rows into the current-orders table keyed by ``deal_id``."""
+def merge_order_runs(spark: SparkSession, table_path: str, batch: DataFrame) -> bool:
+    """Upsert landed order rows into the current-orders table keyed by ``deal_id``; runs already
+    merged are skipped, so applying a run twice changes nothing."""
     from unfurl.sinks.merge import merge_upsert
-    return merge_upsert(spark, table_path, batch, tag, "deal_id", HISTORY_PAYLOAD,
-                        slot=list(landing.ORDER_DOC_SLOT))
+    return merge_upsert(spark, table_path, batch, "deal_id", HISTORY_PAYLOAD,
+                        slot=list(landing.ORDER_DOC_SLOT), tag_column="run_date")
 
 
 def merge_order_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
@@ -407,8 +408,7 @@ def merge_order_history(spark: SparkSession, root: str, table_path: str | None =
     from unfurl.sinks.merge import read_merged
     path = table_path or scratch_dir(spark, "current_orders")
     docs = landing.order_docs(spark, root, distinct=False)
-    runs = sorted(r["run_date"] for r in docs.select("run_date").distinct().collect())
-    merge_order_runs(spark, path, docs, tag="runs:" + ",".join(str(r) for r in runs))
-    latest = runs[-1]
-    merge_order_runs(spark, path, docs.filter(F.col("run_date") == F.lit(latest)), tag=f"runs:{latest}")
+    merge_order_runs(spark, path, docs)
+    latest = docs.agg(F.max("run_date")).first()[0]
+    merge_order_runs(spark, path, docs.filter(F.col("run_date") == F.lit(latest)))
     return read_merged(spark, path, "deal_id", HISTORY_PAYLOAD)

@@ -3,8 +3,9 @@
 The stored table keeps, per key, the winning row's columns, the first and last ``run_date`` seen
 and the number of distinct landings. Merging is associative: applying batches one at a time in any
 grouping gives the same table as applying them all at once. Idempotence comes from a log of
-applied batch tags kept inside the same table version, so a batch applied twice changes nothing
-and a stop between writing and publishing leaves the previous version in place.
+what was applied (run dates, or batch ids for streams) kept inside the same table version, so
+data applied twice changes nothing and a stop between writing and publishing leaves the previous
+version in place.
 """
 
 from __future__ import annotations
@@ -29,21 +30,36 @@ def _fold(batch: DataFrame, key: str, payload: Sequence[str], version: Sequence[
         F.count(F.lit(1)).alias("n_landings"))
 
 
-def merge_upsert(spark: SparkSession, table_path: str, batch: DataFrame, tag: str, key: str,
-                 payload: Sequence[str], version: Sequence[str] = VERSION, newest: bool = True,
-                 slot: Sequence[str] | None = None) -> bool:
-    """Merge ``batch`` (distinct landed rows) into the table at ``table_path`` under ``tag``.
+def merge_upsert(spark: SparkSession, table_path: str, batch: DataFrame, key: str, payload: Sequence[str],
+                 version: Sequence[str] = VERSION, newest: bool = True, slot: Sequence[str] | None = None,
+                 tag: str | None = None, tag_column: str | None = None) -> bool:
+    """Merge ``batch`` (landed rows) into the table at ``table_path``; returns False when nothing
+    new was applied.
 
-    Returns False when ``tag`` was already applied. ``slot`` names the columns that identify a
-    landed row, so copies inside the batch count once.
+    Idempotence: with ``tag_column`` (e.g. ``run_date``) the log holds the column values already
+    merged and rows carrying them are skipped, so re-applying a run is a no-op however batches are
+    cut; with ``tag`` (e.g. a streaming batch id) the whole batch is skipped when its tag was
+    applied. ``slot`` names the columns that identify a landed row, so copies count once.
     """
     base = table_path.rstrip("/")
     cur = current_version(spark, base)
     applied: set[str] = set()
     if cur is not None:
         applied = {r["tag"] for r in spark.read.parquet(f"{cur}-log").collect()}
+    if tag_column is not None:
+        # One value per run: the distinct tags of a batch are a handful of dates.
+        present = {str(r[0]) for r in batch.select(tag_column).distinct().collect()}
+        fresh = sorted(present - applied)
+        if not fresh:
+            return False
+        batch = batch.filter(F.col(tag_column).cast("string").isin(fresh))
+        new_tags = set(fresh)
+    else:
+        if tag is None:
+            raise ValueError("give tag or tag_column")
         if tag in applied:
             return False
+        new_tags = {tag}
     rows = batch.dropDuplicates(list(slot)) if slot else batch
     new = _fold(rows, key, payload, version, newest)
     if cur is not None:
@@ -55,9 +71,10 @@ def merge_upsert(spark: SparkSession, table_path: str, batch: DataFrame, tag: st
                                     F.min("first_run_date").alias("first_run_date"),
                                     F.max("last_seen_run_date").alias("last_seen_run_date"),
                                     F.sum("n_landings").alias("n_landings"))
-    name = f"v-{len(applied) + 1:06d}-{zlib.crc32(tag.encode()):08x}"
+    all_tags = sorted(applied | new_tags)
+    name = f"v-{len(all_tags):06d}-{zlib.crc32(','.join(all_tags).encode()):08x}"
     new.write.mode("overwrite").parquet(f"{base}/{name}")
-    log = spark.createDataFrame([(t,) for t in sorted(applied | {tag})], "tag string")
+    log = spark.createDataFrame([(t,) for t in all_tags], "tag string")
     log.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}-log")
     _write_text_atomic(spark, f"{base}/{POINTER}", name)
     return True

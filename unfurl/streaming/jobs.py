@@ -53,8 +53,8 @@ def _upsert_stream(spark: SparkSession, root: str, base: str, payload: list[str]
     table = f"{base}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_upsert(batch.sparkSession, table, batch, f"batch:{batch_id}", "deal_id", payload,
-                     newest=newest, slot=ORDER_SLOT)
+        merge_upsert(batch.sparkSession, table, batch, "deal_id", payload,
+                     newest=newest, slot=ORDER_SLOT, tag=f"batch:{batch_id}")
 
     _run(distinct.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
 
