@@ -422,3 +422,266 @@ def visits_per_agent_day(rows):
         d = parse_date(x.get("visit_date"))
         groups[(r["filial_id"], x.get("agent_id"), d.date() if d else None)].add(json.dumps(x, sort_keys=True))
     return [(*k, len(v)) for k, v in groups.items()]
+
+
+def response_failure_rates(rows):
+    dist = distinct_responses(rows)
+    per = defaultdict(lambda: [0, 0, 0, 0, set(), set()])
+    for r in dist:
+        a = per[r["entity"]]
+        a[0] += 1
+        f = failure(r)
+        a[1] += f == "timeout"
+        a[2] += f == "http_error"
+        a[3] += f == "malformed"
+        a[4].add(slot(r))
+        if f is None:
+            a[5].add(slot(r))
+    return [(e, n, t, h, m, len(s), len(s - g), (t + h + m) / n) for e, (n, t, h, m, s, g) in per.items()]
+
+
+def entity_volume_by_run(rows, docs):
+    ans = {slot(a): a for a in answers(rows)}
+    out = []
+    for k in {slot(r) for r in rows}:
+        a = ans.get(k)
+        n = None
+        if a is not None:
+            _, arr = envelope(parse_json(a["body"])[0], a["entity"])
+            n = len(arr or [])
+        out.append((k[0], k[2], k[1], k[3], n))
+    seen = defaultdict(set)
+    for d in docs:
+        seen[(d["filial_id"], d["run_date"], d["window_no"])].add(d["pos"])
+    out += [(f, "order", r, w, len(p)) for (f, r, w), p in seen.items()]
+    return out
+
+
+def snapshot_records_latest(rows):
+    snaps = [a for a in answers(rows) if a["window_no"] is None]
+    latest = {}
+    for a in snaps:
+        k = (a["filial_id"], a["entity"])
+        if k not in latest or a["run_date"] > latest[k]["run_date"]:
+            latest[k] = a
+    return [(r["filial_id"], r["entity"], r["run_date"], r["pos"], jtext(r["rec"]))
+            for r in records(list(latest.values()), objects_only=False)]
+
+
+def windowed_records_skip_failed(rows):
+    recs = records([a for a in answers(rows) if a["window_no"] is not None], objects_only=False)
+    runs = defaultdict(list)
+    for r in recs:
+        runs[(r["filial_id"], r["entity"], r["run_date"])].append(r)
+    out = []
+    for rs in runs.values():
+        rs.sort(key=lambda r: (r["window_no"], r["pos"]))
+        out += [(r["filial_id"], r["entity"], r["run_date"], r["window_no"], r["pos"], i + 1, jtext(r["rec"]))
+                for i, r in enumerate(rs)]
+    return out
+
+
+def last_record_per_key_snapshot(rows):
+    ans = [a for a in answers(rows) if a["entity"] == "legal_person" and a["window_no"] is None]
+    out = []
+    for a in ans:
+        recs = [r for r in records([a])]
+        if any(active(r["rec"].get("state")) for r in recs):
+            recs = [r for r in recs if active(r["rec"].get("state"))]
+        last = {}
+        for r in recs:
+            last[r["rec"].get("legal_person_id")] = r
+        out += [(a["filial_id"], a["run_date"], k, r["pos"], r["rec"].get("name"), r["rec"].get("state"))
+                for k, r in last.items()]
+    return out
+
+
+def current_orders(docs):
+    best = {}
+    for d in docs:
+        v = (d["run_date"], d["window_no"], d["pos"])
+        if d["deal_id"] not in best or v > best[d["deal_id"]][0]:
+            best[d["deal_id"]] = (v, d)
+    return [d for _, d in best.values()]
+
+
+def order_lines(d):
+    return [x for x in (d["products"] or []) if x is not None]
+
+
+def customer_receivables(rows, docs):
+    billed, paid = defaultdict(int), defaultdict(int)
+    for d in current_orders(docs):
+        if active(d["state"]) and d["currency_code"] == "UZS" and d["person_id"] is not None:
+            billed[(d["filial_id"], d["person_id"])] += sum(cents(x["amount"]) for x in order_lines(d))
+    for r in current(records([a for a in answers(rows) if a["entity"] == "cashin"]), "cashin_id"):
+        x = r["rec"]
+        if active(x.get("state")) and x.get("currency_code") == "UZS" and x.get("person_id") is not None:
+            paid[(r["filial_id"], x["person_id"])] += cents(x.get("amount"))
+    keys = set(billed) | set(paid)
+    return [(*k, billed[k], paid[k], billed[k] - paid[k]) for k in keys]
+
+
+def return_rate_by_product(rows, docs):
+    ordered, returned = defaultdict(float), defaultdict(float)
+    for d in current_orders(docs):
+        if active(d["state"]):
+            for x in order_lines(d):
+                if x["product_id"] is not None:
+                    ordered[x["product_id"]] += x["quantity"] or 0.0
+    for r in current(records([a for a in answers(rows) if a["entity"] == "return"]), "return_id"):
+        if active(r["rec"].get("state")):
+            for x in r["rec"].get("products") or []:
+                if isinstance(x, dict) and x.get("product_id") is not None:
+                    returned[x["product_id"]] += x.get("quantity") or 0.0
+    keys = set(ordered) | set(returned)
+    return [(k, ordered[k], returned[k], returned[k] / ordered[k] if ordered[k] else None) for k in keys]
+
+
+def orphan_return_orders(rows, docs):
+    deals = {d["deal_id"] for d in docs}
+    out = []
+    for r in current(records([a for a in answers(rows) if a["entity"] == "return"]), "return_id"):
+        oid = r["rec"].get("order_id")
+        if oid is None or oid not in deals:
+            out.append((r["filial_id"], r["rec"]["return_id"], oid))
+    return out
+
+
+def latest_snapshot(rows, entity):
+    latest = {}
+    for a in answers(rows):
+        if a["entity"] == entity and a["window_no"] is None:
+            if a["filial_id"] not in latest or a["run_date"] > latest[a["filial_id"]]["run_date"]:
+                latest[a["filial_id"]] = a
+    return latest
+
+
+def orphan_order_customers(rows, docs):
+    snap = latest_snapshot(rows, "legal_person")
+    ids = {f: {r["rec"].get("legal_person_id") for r in records([a])} for f, a in snap.items()}
+    counts = defaultdict(int)
+    for d in current_orders(docs):
+        if d["person_id"] is not None and d["person_id"] not in ids.get(d["filial_id"], set()):
+            counts[(d["filial_id"], d["person_id"])] += 1
+    return [(*k, n) for k, n in counts.items()]
+
+
+def legal_person_history(rows):
+    by_filial = defaultdict(dict)
+    for a in answers(rows):
+        if a["entity"] == "legal_person" and a["window_no"] is None:
+            by_filial[a["filial_id"]][a["run_date"]] = a
+    out = []
+    for f, runs in by_filial.items():
+        open_versions = {}
+        for run in sorted(runs):
+            people = {}
+            for r in records([runs[run]]):
+                people[r["rec"].get("legal_person_id")] = r["rec"]
+            for pid in list(open_versions):
+                v = open_versions[pid]
+                if pid not in people or people[pid] != v["rec"]:
+                    out.append((f, pid, v["from"], run, v["rec"].get("name"), v["rec"].get("state")))
+                    del open_versions[pid]
+            for pid, rec in people.items():
+                if pid not in open_versions:
+                    open_versions[pid] = {"from": run, "rec": rec}
+        out += [(f, pid, v["from"], None, v["rec"].get("name"), v["rec"].get("state")) for pid, v in open_versions.items()]
+    return out
+
+
+def product_price_changes(rows):
+    by_filial = defaultdict(dict)
+    for a in answers(rows):
+        if a["entity"] == "product_price" and a["window_no"] is None:
+            by_filial[a["filial_id"]][a["run_date"]] = a
+    out = []
+    for f, runs in by_filial.items():
+        last = {}
+        for run in sorted(runs):
+            prices = {}
+            for r in records([runs[run]]):
+                for p in r["rec"].get("prices") or []:
+                    if isinstance(p, dict):
+                        prices[(r["rec"].get("product_id"), p.get("price_type_id"))] = p.get("price")
+            for k, price in prices.items():
+                if k not in last or last[k] != price:
+                    out.append((f, k[0], k[1], run, last.get(k), price))
+                last[k] = price
+    return out
+
+
+def product_group_paths(rows):
+    out = []
+    for f, a in latest_snapshot(rows, "product_group").items():
+        groups = {}
+        for r in records([a]):
+            if r["rec"].get("product_group_id") is not None:
+                groups[r["rec"]["product_group_id"]] = r["rec"]
+        for gid in groups:
+            chain, cur, ok = [], gid, True
+            while True:
+                if cur in chain:
+                    ok = False
+                    break
+                chain.append(cur)
+                parent = groups[cur].get("parent_id")
+                if parent is None or parent not in groups:
+                    break
+                cur = parent
+            if ok:
+                names = [groups[g].get("name") for g in reversed(chain)]
+                path = " / ".join(n for n in names if n is not None)
+                out.append((f, gid, len(chain) - 1, chain[-1], path))
+            else:
+                out.append((f, gid, None, None, None))
+    return out
+
+
+def leaf_paths(rec, prefix=""):
+    for k, v in rec.items():
+        p = f"{prefix}.{k}" if prefix else k
+        if isinstance(v, dict):
+            yield from leaf_paths(v, p)
+        else:
+            yield p, v
+
+
+def normalize_field_names(rows, order_paths):
+    paths = defaultdict(set)
+    for r in records(answers(rows)):
+        paths[r["entity"]].update(p for p, _ in leaf_paths(r["rec"]))
+    paths["order"].update(order_paths)
+    out = []
+    for e, ps in paths.items():
+        names = defaultdict(int)
+        for p in ps:
+            names[re.sub(r"[ \-.]", "_", p.lower())] += 1
+        out += [(e, p, re.sub(r"[ \-.]", "_", p.lower()), names[re.sub(r"[ \-.]", "_", p.lower())] > 1) for p in ps]
+    return out
+
+
+def scalar_array_fields(rows, docs):
+    stats = defaultdict(lambda: [False, False, 0])
+    for r in records(answers(rows)):
+        for p, v in leaf_paths(r["rec"]):
+            if isinstance(v, list):
+                s = stats[(r["entity"], p)]
+                s[0] = True
+                s[1] |= any(isinstance(x, dict) for x in v)
+                s[2] += len(v) > 0
+    seen = set()
+    for d in docs:
+        k = (d["filial_id"], d["run_date"], d["window_no"], d["pos"])
+        if k in seen:
+            continue
+        seen.add(k)
+        for p in ("products", "tags"):
+            v = d[p]
+            if isinstance(v, list):
+                s = stats[("order", p)]
+                s[0] = True
+                s[1] |= any(isinstance(x, dict) for x in v)
+                s[2] += len(v) > 0
+    return [(e, p, n) for (e, p), (arr, obj, n) in stats.items() if arr and not obj]

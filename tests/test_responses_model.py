@@ -107,3 +107,67 @@ def test_stock_balance_latest(spark, root, rows):
 
 def test_visits_per_agent_day(spark, root, rows):
     check(entities.visits_per_agent_day(spark, root), model.visits_per_agent_day(rows))
+
+
+@pytest.fixture(scope="module")
+def docs(root):
+    return model.load(root, "order_docs")
+
+
+def test_response_failure_rates(spark, root, rows):
+    check(responses.response_failure_rates(spark, root), model.response_failure_rates(rows))
+
+
+def test_entity_volume_by_run(spark, root, rows, docs):
+    check(responses.entity_volume_by_run(spark, root), model.entity_volume_by_run(rows, docs))
+
+
+def test_snapshot_records_latest(spark, root, rows):
+    check(responses.snapshot_records_latest(spark, root), model.snapshot_records_latest(rows), {"record": "json"})
+
+
+def test_windowed_records_skip_failed(spark, root, rows):
+    check(responses.windowed_records_skip_failed(spark, root), model.windowed_records_skip_failed(rows),
+          {"record": "json"})
+
+
+def test_last_record_per_key_snapshot(spark, root, rows):
+    check(responses.last_record_per_key_snapshot(spark, root), model.last_record_per_key_snapshot(rows))
+
+
+def test_customer_receivables(spark, root, rows, docs):
+    check(entities.customer_receivables(spark, root), model.customer_receivables(rows, docs))
+
+
+def test_return_rate_by_product(spark, root, rows, docs):
+    check(entities.return_rate_by_product(spark, root), model.return_rate_by_product(rows, docs))
+
+
+def test_orphan_return_orders(spark, root, rows, docs):
+    check(entities.orphan_return_orders(spark, root), model.orphan_return_orders(rows, docs))
+
+
+def test_orphan_order_customers(spark, root, rows, docs):
+    check(entities.orphan_order_customers(spark, root), model.orphan_order_customers(rows, docs))
+
+
+def test_legal_person_history(spark, root, rows):
+    check(entities.legal_person_history(spark, root), model.legal_person_history(rows))
+
+
+def test_product_price_changes(spark, root, rows):
+    check(entities.product_price_changes(spark, root), model.product_price_changes(rows))
+
+
+def test_product_group_paths(spark, root, rows):
+    check(entities.product_group_paths(spark, root), model.product_group_paths(rows))
+
+
+def test_normalize_field_names(spark, root, rows):
+    from unfurl.plans.responses import _struct_paths
+    order_paths = [p for p, _ in _struct_paths(spark.read.parquet(f"{root}/order_docs.parquet").schema)]
+    check(responses.normalize_field_names(spark, root), model.normalize_field_names(rows, order_paths))
+
+
+def test_scalar_array_fields(spark, root, rows, docs):
+    check(responses.scalar_array_fields(spark, root), model.scalar_array_fields(rows, docs))
