@@ -685,3 +685,52 @@ def scalar_array_fields(rows, docs):
                 s[1] |= any(isinstance(x, dict) for x in v)
                 s[2] += len(v) > 0
     return [(e, p, n) for (e, p), (arr, obj, n) in stats.items() if arr and not obj]
+
+
+def nearest_rank(values, q):
+    import math as _m
+    s = sorted(values)
+    return s[max(0, _m.ceil(q * len(s)) - 1)]
+
+
+def current_active_lines(docs):
+    return [(d, x) for d in current_orders(docs) if active(d["state"]) for x in order_lines(d)]
+
+
+def sync_counts(rows, entity, dated, scope_first=True):
+    """Rows of the root and its direct object-array children after the daily sync's cleaning."""
+    run = max(r["run_date"] for r in rows)
+    recs = [r for r in records([a for a in answers(rows) if a["entity"] == entity and a["run_date"] == run])]
+    by_filial = defaultdict(list)
+    for r in recs:
+        by_filial[r["filial_id"]].append(r)
+    kept_all = []
+    for f, rs in by_filial.items():
+        rs.sort(key=lambda r: (r["window_no"] or 0, r["pos"]))
+        if dated and rs:
+            cands = [f"{entity}_id", "order_id", "deal_id", "id", "code"]
+            key = next((c for c in cands if c in rs[0]["rec"]), None)
+            seen, kept = set(), []
+            for r in rs:
+                v = ("k", jtext(r["rec"].get(key))) if key else ("r", json.dumps(r["rec"], separators=(",", ":")))
+                if v not in seen:
+                    seen.add(v)
+                    kept.append(r)
+            rs = kept
+        if any(active(r["rec"].get("state")) for r in rs):
+            rs = [r for r in rs if active(r["rec"].get("state"))]
+        key = next((c for c in (f"{entity}_id", "id") if any(c in r["rec"] for r in rs)), None)
+        if key:
+            last = {}
+            for r in rs:
+                last[jtext(r["rec"].get(key))] = r
+            rs = sorted(last.values(), key=lambda r: (r["window_no"] or 0, r["pos"]))
+        kept_all += rs
+    counts = {entity: len(kept_all)}
+    for r in kept_all:
+        for k, v in r["rec"].items():
+            if isinstance(v, list):
+                n = sum(isinstance(x, dict) for x in v)
+                if n:
+                    counts[f"{entity}_{k}"] = counts.get(f"{entity}_{k}", 0) + n
+    return {k: v for k, v in counts.items() if v}
