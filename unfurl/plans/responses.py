@@ -378,16 +378,16 @@ def _object_map(value) -> F.Column:
 
 def field_paths(records: DataFrame, keep=("entity",), max_depth: int = 32) -> DataFrame:
     """One row per (record, leaf path): objects are descended, arrays and scalars are leaves and
-    an empty object adds nothing. Each level is one narrow explode; the loop stops at the first
-    level without objects (checked on the per-level distinct paths)."""
+    an empty object adds nothing. Each level is one narrow explode over the objects of the level
+    above, which are checkpointed so the next level (and the stop test) starts from them instead
+    of re-parsing the records."""
     level = top_level_fields(records, keep=keep).select(*keep, F.col("field").alias("path"), "value")
     leaves = []
     for _ in range(max_depth):
-        is_obj = F.substring(F.to_json("value"), 1, 1) == "{"
-        level = level.withColumn("_obj", is_obj & ~F.is_variant_null("value"))
-        leaves.append(level.filter(~F.col("_obj")).drop("_obj"))
-        objects = level.filter(F.col("_obj")).drop("_obj")
-        if objects.select("path").limit(1).count() == 0:
+        is_obj = (F.substring(F.to_json("value"), 1, 1) == "{") & ~F.is_variant_null("value")
+        leaves.append(level.filter(~is_obj))
+        objects = level.filter(is_obj).checkpoint(eager=True)
+        if objects.isEmpty():
             break
         level = objects.select(*keep, "path", F.explode(_object_map("value")).alias("_k", "value")).select(
             *keep, F.concat_ws(".", "path", "_k").alias("path"), "value")
