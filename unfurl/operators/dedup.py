@@ -46,3 +46,14 @@ def distinct_records(df: DataFrame, group: Sequence[str], record: str, order: Se
     return (df.groupBy(*group, record)
             .agg(first, F.count(F.lit(1)).alias(count_col))
             .select(*group, record, *[F.col(f"_first.{c}").alias(c) for c in order], count_col))
+
+
+def union_batches(frames: Sequence[DataFrame], batch_col: str = "batch_no") -> DataFrame:
+    """Append batches in order (UNION ALL by name); fields may differ between batches, missing
+    ones become null. ``batch_col`` numbers the batches from 1 so their order survives."""
+    if not frames:
+        raise ValueError("no batches")
+    out = frames[0].withColumn(batch_col, F.lit(1))
+    for i, f in enumerate(frames[1:], start=2):
+        out = out.unionByName(f.withColumn(batch_col, F.lit(i)), allowMissingColumns=True)
+    return out

@@ -120,3 +120,13 @@ def drop_old_versions(spark: SparkSession, table_path: str) -> int:
             fs.delete(status.getPath(), True)
             removed += 1
     return removed
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                     batchsize: int = 1000) -> int:
+    """Replace a JDBC table with ``df`` (inserts in batches of ``batchsize``, one connection per
+    partition); returns the rows written. Databases without transactional DDL cannot make this
+    atomic, so compute the whole frame (or a checkpoint of it) before calling."""
+    props = dict(properties or {})
+    df.write.mode("overwrite").option("batchsize", batchsize).jdbc(url, table, properties=props)
+    return df.sparkSession.read.jdbc(url, table, properties=props).count()
