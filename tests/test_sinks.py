@@ -55,3 +55,22 @@ def test_merge_one_run_at_a_time_equals_all_at_once(spark, sf001, scratch):
     a = read_merged(spark, f"{scratch}/all", "deal_id", orders.HISTORY_PAYLOAD)
     b = read_merged(spark, f"{scratch}/each", "deal_id", orders.HISTORY_PAYLOAD)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_failed_branch_is_reported(spark, scratch):
+    # Made-up landing rows: branch 1 answered, branch 2 timed out twice in the same run.
+    import datetime as dt
+    run = dt.date(2026, 6, 1)
+    at = dt.datetime(2026, 6, 1, 2, 0)
+    body = '{"data":[{"cashin_id":1,"state":"A","payments":[{"kind":"cash","amount":1.5}]}]}'
+    rows = [(1, 1, "cashin", run, 1, "01.05.2026", "31.05.2026", at, 200, None, body),
+            (2, 2, "cashin", run, 1, "01.05.2026", "31.05.2026", at, None, "timeout", None),
+            (3, 2, "cashin", run, 2, "01.06.2026", "01.06.2026", at, None, "timeout", None)]
+    schema = ("response_id bigint, filial_id bigint, entity string, run_date date, window_no int, date_begin string, "
+              "date_end string, requested_at timestamp_ntz, http_status int, error string, body string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/land/api_responses.parquet")
+    out = {r.table_name: r.row_count for r in
+           sync.sync_entity_run(spark, f"{scratch}/land", "cashin", True, f"{scratch}/wh").collect()}
+    assert out == {"cashin": 1, "cashin_payments": 1}
+    skipped = read_current(spark, f"{scratch}/wh/_skipped_branches/cashin").collect()
+    assert [(r.filial_id, r.reason) for r in skipped] == [(2, "all windows failed")]

@@ -49,14 +49,15 @@ def is_array_body(body) -> Column:
     return _col(body).rlike(r"^\s*\[")
 
 
-def envelope_key(body, entity) -> Column:
+def envelope_key(body, entity, variants=None) -> Column:
     """Name of the key holding the records, ``'array'`` for a bare array body, null if none.
 
-    Value types are tested on the variant map, so a string that merely looks like an array
-    (``"[1,2]"``) is never taken for one; the map keeps document order for the fallback rule.
+    Value types are tested on the variant map (``variants``, computed from the body when not
+    given), so a string that merely looks like an array (``"[1,2]"``) is never taken for one; the
+    map keeps document order for the fallback rule.
     """
     b = _col(body)
-    m = top_level_variants(b)
+    m = top_level_variants(b) if variants is None else _col(variants)
     candidates = F.array(_col(entity).cast("string"), *[F.lit(k) for k in PREFERRED_ENVELOPE_KEYS])
 
     def holds_array(k):
@@ -74,12 +75,13 @@ def record_array_text(body, key) -> Column:
     return F.when(k == F.lit("array"), b).otherwise(F.try_element_at(top_level_map(b), k))
 
 
-def record_array_variants(body, key) -> Column:
+def record_array_variants(body, key, variants=None) -> Column:
     """The chosen record array as ``array<variant>`` (element types kept)."""
     b = _col(body)
     k = _col(key)
+    m = top_level_variants(b) if variants is None else _col(variants)
     return F.when(k == F.lit("array"), F.from_json(b, "array<variant>")).otherwise(
-        _as_array(F.try_element_at(top_level_variants(b), k)))
+        _as_array(F.try_element_at(m, k)))
 
 
 def element_texts(array_text, array_variants=None) -> Column:
