@@ -251,21 +251,27 @@ def order_value_by_month(spark: SparkSession, root: str) -> DataFrame:
 def order_version_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per order: landed rows, distinct versions, first and last state and state changes.
 
-    One shuffle on ``deal_id``; the version comparison uses the exact content struct.
+    One shuffle on ``deal_id`` and no separate removal of landed copies: a copy shares its
+    row's landing position, sits next to it in the deal's order and has the same state and
+    content, so it is only left out of the row count. The version comparison uses the exact
+    content struct.
     """
-    docs = landing.order_docs(spark, root)
+    docs = landing.order_docs(spark, root, distinct=False)
     content = common.content_columns(docs)
     w = Window.partitionBy("deal_id").orderBy(*common.VERSION)
     prev_state = F.lag("state").over(w)
     is_first = F.row_number().over(w) == 1
+    prev_version = F.lag(F.struct(*[F.col(c) for c in common.VERSION])).over(w)
     with_change = docs.select("deal_id", "state", "run_date", "window_no", "pos",
                               content.alias("_content"),
+                              F.coalesce(prev_version == F.struct(*[F.col(c) for c in common.VERSION]),
+                                         F.lit(False)).alias("_copy"),
                               F.when(is_first, F.lit(0))
                               .when(prev_state.eqNullSafe(F.col("state")), F.lit(0))
                               .otherwise(F.lit(1)).alias("_changed"))
     order = F.struct(*[F.col(c) for c in common.VERSION])
     return with_change.groupBy("deal_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~F.col("_copy")).alias("n_rows"),
         F.count_distinct("_content").alias("n_versions"),
         F.min_by("state", order).alias("first_state"),
         F.max_by("state", order).alias("last_state"),
@@ -284,9 +290,10 @@ def run_to_run_order_diff(spark: SparkSession, root: str) -> DataFrame:
     """Orders added, removed, changed and unchanged between consecutive runs of each branch.
 
     One shuffle on ``(filial_id, deal_id)``: ``lag``/``lead`` over a deal's per-run views find
-    its neighbouring views, which are compared with the branch's previous/next run.
+    its neighbouring views, which are compared with the branch's previous/next run. Landed
+    copies tie in the per-run pick, so they need no removal of their own.
     """
-    docs = landing.order_docs(spark, root)
+    docs = landing.order_docs(spark, root, distinct=False)
     view = first_per_key(docs, ["filial_id", "run_date", "deal_id"], ["window_no", "pos"])
     view = view.select("filial_id", "run_date", "deal_id", common.content_columns(docs).alias("_content"))
     runs = docs.select("filial_id", "run_date").distinct()

@@ -21,13 +21,17 @@ from unfurl.sinks.tables import _write_text_atomic, current_version, POINTER
 VERSION = ("run_date", "window_no", "pos")
 
 
-def _fold(batch: DataFrame, key: str, payload: Sequence[str], version: Sequence[str], newest: bool) -> DataFrame:
+def _fold(batch: DataFrame, key: str, payload: Sequence[str], version: Sequence[str], newest: bool,
+          slot: Sequence[str] | None) -> DataFrame:
+    """One row per key; landed copies (same ``slot``) count once through a distinct count inside
+    the key's own aggregation, so no separate shuffle removes them."""
     order = F.struct(*[F.col(c) for c in version])
     pick = F.max_by if newest else F.min_by
+    landings = F.count_distinct(F.struct(*[F.col(c) for c in slot])) if slot else F.count(F.lit(1))
     return batch.groupBy(key).agg(
         pick(F.struct(*[F.col(c) for c in payload], order.alias("_v")), order).alias("_win"),
         F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_seen_run_date"),
-        F.count(F.lit(1)).alias("n_landings"))
+        landings.alias("n_landings"))
 
 
 def merge_upsert(spark: SparkSession, table_path: str, batch: DataFrame, key: str, payload: Sequence[str],
@@ -60,8 +64,7 @@ def merge_upsert(spark: SparkSession, table_path: str, batch: DataFrame, key: st
         if tag in applied:
             return False
         new_tags = {tag}
-    rows = batch.dropDuplicates(list(slot)) if slot else batch
-    new = _fold(rows, key, payload, version, newest)
+    new = _fold(batch, key, payload, version, newest, slot)
     if cur is not None:
         old = spark.read.parquet(cur)
         both = old.unionByName(new)
