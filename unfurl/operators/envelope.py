@@ -18,7 +18,7 @@ def with_envelope(df: DataFrame, body: str = "body", entity: str = "entity") ->
 
 
 def unwrap_records(df: DataFrame, body: str = "body", entity: str = "entity",
-                   keep_body: bool = False, rebalance: int | None = None) -> DataFrame:
+                   keep_body: bool = False, rebalance: bool = False) -> DataFrame:
     """One row per element of each body's record array, with ``pos`` (0-based) and ``record``.
 
     ``record`` is compact JSON text in the document's field order; ``record_kind`` is the element's
@@ -38,4 +38,4 @@ def unwrap_records(df: DataFrame, body: str = "body", entity: str = "entity",
             .when(first == '"', F.lit("string")).when(F.col("record") == "null", F.lit("null"))
             .when(first.isin("t", "f"), F.lit("boolean")).otherwise(F.lit("number")))
     out = out.withColumn("record_kind", kind)
-    return out.repartition(rebalance) if rebalance else out
+    return out.hint("rebalance") if rebalance else out
