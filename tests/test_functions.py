@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from unfurl.functions.dates import date_form_class, parse_day_first
 from unfurl.functions.envelope import element_texts, envelope_key, is_json, record_array_text
@@ -62,7 +61,6 @@ def test_envelope_prefers_entity_then_fixed_keys(spark):
     assert _envelope(spark, '{"items":[{"a":1}],"list":[],"data":[{"b":1}]}', "cashin")[0] == "data"
     assert _envelope(spark, '{"data":5,"cashin":[{"a":1}]}', "cashin")[0] == "cashin"
     assert _envelope(spark, '{"x":1,"y":"s"}', "cashin")[0] is None
-    assert F is not None
 
 
 def test_string_that_looks_like_an_array_is_not_an_envelope(spark):

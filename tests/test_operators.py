@@ -2,7 +2,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from unfurl.operators.clean import (coerce_dates, drop_sparse_columns, filter_active, normalize_columns,
                                     normalized_names)
@@ -101,4 +100,3 @@ def test_coerce_dates_keeps_unreadable_text(spark):
     out = coerce_dates(df)
     assert [r.order_date for r in out.collect()] == [dt.datetime(2024, 1, 30), None]
     assert [r.updated_by for r in out.collect()] == ["admin", "ops"]
-    assert F is not None
