@@ -74,3 +74,16 @@ def test_failed_branch_is_reported(spark, scratch):
     assert out == {"cashin": 1, "cashin_payments": 1}
     skipped = read_current(spark, f"{scratch}/wh/_skipped_branches/cashin").collect()
     assert [(r.filial_id, r.reason) for r in skipped] == [(2, "all windows failed")]
+
+
+def test_export_truncates_in_a_given_order(spark, scratch):
+    df = spark.range(10).withColumnRenamed("id", "k")
+    count, files, written = export_capped(df, f"{scratch}/cut", cap=4, truncate_order=["k"])
+    back = sorted(int(r.k) for r in spark.read.option("header", True).csv(f"{scratch}/cut").collect())
+    assert (count, files, written, back) == (4, 1, 4, [0, 1, 2, 3])
+
+
+def test_table_name_collision_raises(spark, scratch):
+    tables = {"return": spark.range(1), "Return": spark.range(1)}
+    with pytest.raises(ValueError):
+        sync.publish_family(tables, f"{scratch}/x", "r1")

@@ -26,7 +26,8 @@ def filter_active(df: DataFrame, state: str = "state", scope: Sequence[str] = ()
     Without a scope the decision is a scalar subquery (``max`` of the active test), evaluated once
     and broadcast as a literal, so the plan stays lazy and needs no join; a ``flag`` already known
     from a profile can be passed instead. With a scope the per-group flags are a small aggregate
-    joined back on the scope keys, nulls matching.
+    joined back on the scope keys, nulls matching; it is broadcast after a size check, so the
+    rows are not shuffled by scope (one branch may hold a large share of them).
     """
     if state not in df.columns:
         return df
@@ -35,9 +36,9 @@ def filter_active(df: DataFrame, state: str = "state", scope: Sequence[str] = ()
             return df.filter(is_active(state)) if flag else df
         has_active = df.select(F.coalesce(F.max(is_active(state)), F.lit(False))).scalar()
         return df.filter(~has_active | is_active(state))
+    from unfurl.operators.joins import join_small
     flags = df.groupBy(*scope).agg(F.max(is_active(state)).alias("_scope_active"))
-    cond = [df[c].eqNullSafe(flags[c]) for c in scope]
-    joined = df.join(flags, cond, "left").select(df["*"], flags["_scope_active"])
+    joined = join_small(df, flags, list(scope), "left", null_safe=True)
     return joined.filter(~F.col("_scope_active") | is_active(state)).drop("_scope_active")
 
 
