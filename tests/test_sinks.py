@@ -87,3 +87,20 @@ def test_table_name_collision_raises(spark, scratch):
     tables = {"return": spark.range(1), "Return": spark.range(1)}
     with pytest.raises(ValueError):
         sync.publish_family(tables, f"{scratch}/x", "r1")
+
+
+def test_incomplete_run_can_refuse_to_replace(spark, scratch):
+    # Made-up landing rows: window 2 of the only branch never answered.
+    import datetime as dt
+    run, at = dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 2, 0)
+    body = '{"data":[{"cashin_id":1,"state":"A"}]}'
+    rows = [(1, 1, "cashin", run, 1, "02.05.2026", "31.05.2026", at, 200, None, body),
+            (2, 1, "cashin", run, 2, "01.06.2026", "01.06.2026", at, 502, "502 Bad Gateway", "<html></html>")]
+    schema = ("response_id bigint, filial_id bigint, entity string, run_date date, window_no int, date_begin string, "
+              "date_end string, requested_at timestamp_ntz, http_status int, error string, body string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/land/api_responses.parquet")
+    with pytest.raises(sync.SyncIncomplete):
+        sync.sync_entity_run(spark, f"{scratch}/land", "cashin", True, f"{scratch}/wh", on_missing="fail")
+    assert not os.path.exists(f"{scratch}/wh/cashin")
+    out = sync.sync_entity_run(spark, f"{scratch}/land", "cashin", True, f"{scratch}/wh").collect()
+    assert [(r.table_name, r.row_count) for r in out] == [("cashin", 1)]
