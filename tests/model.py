@@ -734,3 +734,19 @@ def sync_counts(rows, entity, dated, scope_first=True):
                 if n:
                     counts[f"{entity}_{k}"] = counts.get(f"{entity}_{k}", 0) + n
     return {k: v for k, v in counts.items() if v}
+
+
+def orders_of_inactive_customers(rows, docs):
+    states = {}
+    for f, a in latest_snapshot(rows, "legal_person").items():
+        for r in records([a]):
+            pid = r["rec"].get("legal_person_id")
+            if pid is not None:
+                states[(f, pid)] = r["rec"].get("state")
+    agg = {}
+    for d in current_orders(docs):
+        k = (d["filial_id"], d["person_id"])
+        if active(d["state"]) and d["person_id"] is not None and k in states and not active(states[k]):
+            n, c = agg.get(k, (0, 0))
+            agg[k] = (n + 1, c + sum(cents(x["amount"]) for x in order_lines(d)))
+    return [(f, p, states[(f, p)], n, c) for (f, p), (n, c) in agg.items()]

@@ -171,3 +171,7 @@ def test_normalize_field_names(spark, root, rows):
 
 def test_scalar_array_fields(spark, root, rows, docs):
     check(responses.scalar_array_fields(spark, root), model.scalar_array_fields(rows, docs))
+
+
+def test_orders_of_inactive_customers(spark, root, rows, docs):
+    check(entities.orders_of_inactive_customers(spark, root), model.orders_of_inactive_customers(rows, docs))

@@ -249,3 +249,20 @@ def stocktaking_discrepancies(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("l.counted"), F.lit(0.0)).alias("counted"),
         F.coalesce(F.sum("l.expected"), F.lit(0.0)).alias("expected"))
     return agg.withColumn("diff", F.col("counted") - F.col("expected"))
+
+
+def orders_of_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Current active orders whose customer the branch's latest legal-person snapshot lists with
+    a state other than active: per branch, customer and that state, the orders and their line
+    amount. Orders are aggregated per customer before the join, so a customer on a large share of
+    the orders is one row by then."""
+    orders = common.current_orders(spark, root).filter(is_active("state") & F.col("person_id").isNotNull())
+    per = orders.groupBy("filial_id", "person_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum(common.lines_cents()).cast("bigint").alias("amount_cents"))
+    snap = unwrap_records(latest_snapshot_answers(spark, root, "legal_person")).filter(F.col("record_kind") == "object")
+    people = snap.select("filial_id", "pos", F.from_json("record", LEGAL_PERSON).alias("r")).select(
+        "filial_id", "pos", F.col("r.legal_person_id").alias("person_id"), F.col("r.state").alias("customer_state"))
+    people = last_per_key(people.filter(F.col("person_id").isNotNull()), ["filial_id", "person_id"], ["pos"])
+    inactive = people.filter(~is_active("customer_state")).select("filial_id", "person_id", "customer_state")
+    return per.join(inactive, ["filial_id", "person_id"]).select(
+        "filial_id", "person_id", "customer_state", "n_orders", "amount_cents")
