@@ -3,7 +3,7 @@ for partial aggregates, explicit limits and the small inputs of a dense ordinal.
 
 import pytest
 
-from unfurl.plans import entities, models, orders, responses
+from unfurl.plans import entities, models, monitoring, orders, responses
 
 JOBS = [getattr(m, n) for m, names in [
     (orders, ["active_order_value_by_price_type", "active_orders_latest_run", "approx_distinct_customers_by_month",
@@ -20,8 +20,9 @@ JOBS = [getattr(m, n) for m, names in [
                  "shape_profile_entities", "record_field_census", "date_format_census", "records_outside_window"]),
     (entities, ["cashin_by_payment_kind", "customer_receivables", "return_rate_by_product", "orphan_return_orders",
                 "orphan_order_customers", "legal_person_history", "product_price_changes", "visits_per_agent_day",
-                "stock_balance_latest", "stocktaking_discrepancies"]),
+                "stock_balance_latest", "stocktaking_discrepancies", "orders_of_inactive_customers"]),
     (models, ["order_volume_forecast"]),
+    (monitoring, ["entity_freshness", "landing_copies"]),
 ] for n in names]
 
 
