@@ -104,3 +104,21 @@ def test_incomplete_run_can_refuse_to_replace(spark, scratch):
     assert not os.path.exists(f"{scratch}/wh/cashin")
     out = sync.sync_entity_run(spark, f"{scratch}/land", "cashin", True, f"{scratch}/wh").collect()
     assert [(r.table_name, r.row_count) for r in out] == [("cashin", 1)]
+
+
+def test_row_counts_per_landing_folder(spark, data_root):
+    from unfurl.plans import catalog
+    small = {r.table_name: r.row_count for r in catalog.table_row_counts(spark, f"{data_root}/sf0.001").collect()}
+    large = {r.table_name: r.row_count for r in catalog.table_row_counts(spark, f"{data_root}/sf0.01").collect()}
+    again = {r.table_name: r.row_count for r in catalog.table_row_counts(spark, f"{data_root}/sf0.001").collect()}
+    assert small == again and small["order_docs"] < large["order_docs"]
+    assert set(small) == {"endpoints", "api_responses", "order_docs"}
+
+
+def test_run_totals(spark):
+    report = spark.createDataFrame(
+        [("a", "ok", "a", 3, 5, 4, 3, None), ("a", "ok", "a_x", 2, 5, 4, 3, None),
+         ("b", "empty", None, None, 0, None, None, None), ("c", "failed", None, None, None, None, None, "boom")],
+        sync.REPORT_SCHEMA)
+    got = {r.status: (r.entities, r.tables, r.rows_written) for r in sync.run_totals(report).collect()}
+    assert got == {"ok": (1, 2, 5), "empty": (1, 0, 0), "failed": (1, 0, 0)}
