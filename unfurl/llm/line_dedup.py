@@ -281,7 +281,7 @@ def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select("row.doc_id", "row.text", "lines_removed")
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeated lines; one that loses all it said is a copy and goes."""
     cleaned = dedup_lines(docs)
     return cleaned.where("lines_removed = 0 or trim(row.text) != ''").select("row.*")

@@ -179,6 +179,6 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without near copies of an earlier one: of each group, the smallest id stays."""
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")

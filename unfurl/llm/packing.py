@@ -159,6 +159,6 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
 
 
-def pack_for_training(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packing of the documents that earlier steps kept."""
     return pack_documents(docs)
