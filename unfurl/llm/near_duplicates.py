@@ -28,6 +28,8 @@ BANDS, BAND_HASHES = 20, 4
 HASHES = BANDS * BAND_HASHES
 BATCH = 16  # hashes compared before the posterior is looked at again
 MISS = 1e-4  # chance at which a pair that could still be similar is given up
+PIECE_ROWS = 2000  # of a bucket compared in one task
+PART_ROWS = 4000  # bucket members handled by one task
 PERCENT = 75  # least Jaccard similarity of a link
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, HASHES), np.uint64)
@@ -79,20 +81,28 @@ def sign_documents(docs: DataFrame) -> DataFrame:
         _sign, "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
 
 
+def _survivors(a: np.ndarray, b: np.ndarray, needed: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two signature matrices that survive every batch, and their matches."""
+    alive, matches = np.arange(max(len(a), len(b))), np.zeros(max(len(a), len(b)), np.int64)
+    a, b = np.broadcast_arrays(a, b)
+    for n, least in needed.items():
+        matches[alive] += (a[alive, n - BATCH:n] == b[alive, n - BATCH:n]).sum(axis=1)
+        alive = alive[matches[alive] >= least]
+    return alive, matches[alive]
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
+
+
 def _keep_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     needed = least_matches()
     for batch in batches:
-        if not len(batch):
-            continue
-        a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint32).reshape(-1, HASHES)
-                for x in ("sign_a", "sign_b"))
-        alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        for n, least in needed.items():
-            matches[alive] += (a[alive, n - BATCH:n] == b[alive, n - BATCH:n]).sum(axis=1)
-            alive = alive[matches[alive] >= least]
-        kept = batch.take(pa.array(alive))
-        yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b"), pa.array(matches[alive])],
-                                         ["a", "b", "matches"])
+        if len(batch):
+            alive, matches = _survivors(_signatures(batch.column("sign_a")), _signatures(batch.column("sign_b")), needed)
+            kept = batch.take(pa.array(alive))
+            yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b"), pa.array(matches)],
+                                             ["a", "b", "matches"])
 
 
 def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -102,9 +112,8 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             .select("a", "b", "sign_a", "sign_b").mapInArrow(_keep_likely, "a long, b long, matches long"))
 
 
-def confirm_pairs(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough. Only texts named in a pair are read again."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets of at least the named documents. Other texts are skipped where possible."""
     bits = marks(ids, F.col("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +123,12 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) ->
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(members, pa.list_(pa.int64()))],
                                              ["doc_id", "members"])
 
-    named = docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, members array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, members array<long>")
+
+
+def confirm_pairs(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    named = shingle_sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.select("a", "b").join(named.toDF("b", "set_b"), "b").join(named.toDF("a", "set_a"), "a")
             .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
@@ -130,20 +144,72 @@ def _band_members(classes: DataFrame) -> DataFrame:
     return members.join(shared.where("head < last").drop("last"), "bucket")
 
 
-def _pairs_between_components(members: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs of a bucket whose documents are in different components so far.
+def link_components(ids: np.ndarray, components: np.ndarray, asks: np.ndarray, signatures: np.ndarray,
+                    sets: list[np.ndarray], needed: dict[int, int], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that join different components among a bucket's documents, one for each pair joined.
+
+    Documents that ask meet all that do not. Signatures prune, full sets decide.
+    """
+    links, components, others = [], components.copy(), np.flatnonzero(~asks)
+    sizes = np.array([len(x) for x in sets])
+    for x in np.flatnonzero(asks):
+        far = others[components[others] != components[x]]
+        if not len(far):
+            continue
+        far = far[_survivors(signatures[x][None], signatures[far], needed)[0]]
+        if not len(far):
+            continue
+        members = np.concatenate([sets[y] for y in far])
+        place = np.minimum(np.searchsorted(sets[x], members), sizes[x] - 1)
+        shared = np.add.reduceat(sets[x][place] == members, np.cumsum(sizes[far]) - sizes[far], dtype=np.int64)
+        for y in far[100 * shared >= percent * (sizes[x] + sizes[far] - shared)]:
+            if components[y] != components[x]:
+                links.append((int(ids[x]), int(ids[y])))
+                components[components == components[y]] = components[x]
+    return links
+
+
+def _links_between_components(members: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between documents of a bucket that are in different components so far.
 
-    Members outside the bucket's largest component meet all others; those inside it never meet each other.
+    Members outside the bucket's largest component ask, and meet all its members. Both sides of a large
+    bucket are cut into pieces, and every two pieces meet in a task.
     """
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     largest = (placed.groupBy("bucket", "component").count().groupBy("bucket")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    mixed = placed.join(largest, "bucket")
-    few = mixed.where("component != largest").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    return (few.join(mixed, "bucket").where("of_x != component and (component = largest or x < doc_id)")
-            .select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct())
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"),
+                    F.sum("count").alias("rows"), F.max("count").alias("most")).where("n > 1")
+               .select("bucket", "largest", F.expr(f"int(ceil((rows - most) / {PIECE_ROWS}))").alias("ask_pieces"),
+                       F.expr(f"int(ceil(rows / {PIECE_ROWS}))").alias("pieces")))
+    mixed = stored(placed.join(largest, "bucket"), "mixed-buckets")
+    asking = (mixed.where("component != largest").withColumn("i", F.expr("pmod(hash(doc_id), ask_pieces)"))
+              .withColumn("j", F.explode(F.expr("sequence(0, pieces - 1)"))).withColumn("asks", F.lit(True)))
+    asked = (mixed.withColumn("i", F.explode(F.expr("sequence(0, ask_pieces - 1)")))
+             .withColumn("j", F.expr("pmod(hash(doc_id), pieces)")).withColumn("asks", F.lit(False)))
+    rows = asking.unionByName(asked)
+    parts = 1 + rows.count() // PART_ROWS
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([(x, "ascending") for x in ("bucket", "i", "j", "doc_id")])
+        keys = [table[x].to_numpy() for x in ("bucket", "i", "j")]
+        new = np.zeros(len(table), bool)
+        for key in keys:
+            new[1:] |= key[1:] != key[:-1]
+        needed, links = least_matches(), []
+        for run in np.split(np.arange(len(table)), np.flatnonzero(new)):
+            part = table.slice(run[0], len(run)).combine_chunks()
+            links += link_components(
+                part["doc_id"].to_numpy(), part["component"].to_numpy(), part["asks"].to_numpy(),
+                _signatures(part["signature"]), [x.values.to_numpy() for x in part["members"]], needed)
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+    whole = shingle_sets(mixed.select("doc_id"), docs).join(classes.select("doc_id", "signature"), "doc_id")
+    # Sets are compared in the order of signed numbers, as shingle hashes leave the tasks that made them.
+    whole = whole.withColumn("members", F.array_sort("members"))
+    return (rows.join(whole, "doc_id").select("bucket", "i", "j", "doc_id", "component", "asks", "signature", "members")
+            .withColumn("part", F.expr(f"pmod(hash(bucket, i, j), {parts})"))
+            .groupBy("part").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -160,12 +226,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = members.where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     best = likely_pairs(first, classes).groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    tried = stored(best, "first-pairs")
-    links = stored(confirm_pairs(tried, docs), "first-links")
+    links = stored(confirm_pairs(stored(best, "first-pairs"), docs), "first-links")
 
-    rest = _pairs_between_components(members, connected_components(links)).join(tried, ["a", "b"], "left_anti")
-    rest = stored(likely_pairs(rest, classes), "other-pairs")
-    found = connected_components(links.unionByName(confirm_pairs(rest, docs)))
+    others = _links_between_components(members, connected_components(links), classes, docs)
+    found = connected_components(links.unionByName(others))
 
     placed = classes.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "n_shingles", "set_high", "set_low", F.coalesce("component", "doc_id").alias("component_id"))
