@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.llm.tables import marked, marks, stored
-from unfurl.llm.text import GROUP_BYTES, mix, text_buffer, word_hashes
+from unfurl.llm.text import mix, text_buffer, word_hashes
 
 PERCENT = 80  # least Jaccard similarity of two lines that count as copies
 LEAST_WORDS = 3  # lines with fewer different words say too little to be called copies
 CELLS = 1 << 22  # of the word count table
 CHUNK = 1 << 14  # cells per row while the table is summed
 HEAVY_SHARE = 50_000  # a set on more than one line in so many is heavy, so there are at most that many
-PART_BYTES = 24 << 20  # index entries joined in one task
+PART_BYTES = 12 << 20  # index entries joined in one task
+
+LINE_BYTES = 1 << 20  # of whole texts whose lines are handled together
+SINGLE = 6  # rank of a cell that counted one word only
 
 ENTRY = np.dtype([("word", "<u4"), ("position", "<u2"), ("size", "<i4"), ("id", "<i8"), ("sketch", "<u8")])
 
@@ -84,7 +87,7 @@ def _groups(column: pa.Array, ranks: np.ndarray | None = None) -> Iterator[tuple
     data, offsets = text_buffer(column)
     row = 0
     while row < len(offsets) - 1:
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + GROUP_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + LINE_BYTES, "right")) - 1)
         yield row, Lines(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], ranks)
         row = stop
 
@@ -139,14 +142,14 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, percent: int) -> DataFrame:
-    """The prefix words of every set, packed into one array per batch and part.
+    """The prefix words of every set, packed into one array per part and megabyte of text.
 
     ``heavy`` names very frequent sets and the one line that speaks for each.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(), []
+            ids = batch.column("doc_id").to_numpy()
             for row, lines in _groups(batch.column("text"), ranks):
                 # No other set is similar to one so small that a single word more is too much.
                 use = (lines.sizes >= LEAST_WORDS) & (100 * lines.sizes >= percent * (lines.sizes + 1))
@@ -157,22 +160,20 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
                 prefix = np.where(use, lines.sizes + (-percent * lines.sizes // 100) + 1, 0)
                 line = np.repeat(np.arange(len(prefix)), prefix)
                 position = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
+                words = lines.words[lines.starts[line] + position]
+                shared = words >> np.uint64(56) > SINGLE  # a word seen once joins nothing
+                line, position, words = line[shared], position[shared], mix(words[shared])
                 entries = np.empty(len(line), ENTRY)
-                words = mix(lines.words[lines.starts[line] + position])
                 entries["word"] = words >> np.uint64(32)
                 entries["position"] = np.minimum(position, 65535)
                 entries["size"], entries["id"] = lines.sizes[line], lines.id[line]
                 entries["sketch"] = lines.sketch()[line]
-                found.append((words % np.uint64(parts), entries))
-            if not found:
-                continue
-            part = np.concatenate([x[0] for x in found]).astype(np.int64)
-            entries = np.concatenate([x[1] for x in found])[np.argsort(part, kind="stable")]
-            ends = np.cumsum(np.bincount(part, minlength=parts))
-            blocks = np.split(entries, ends[:-1])
-            used = [i for i in range(parts) if len(blocks[i])]
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
-                [blocks[i].tobytes() for i in used], pa.binary())], ["part", "entries"])
+                part = (words % np.uint64(parts)).astype(np.int64)
+                ends = np.cumsum(np.bincount(part, minlength=parts))
+                blocks = np.split(entries[np.argsort(part, kind="stable")], ends[:-1])
+                used = [i for i in range(parts) if len(blocks[i])]
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
+                    [blocks[i].tobytes() for i in used], pa.binary())], ["part", "entries"])
 
     return docs.select("doc_id", "text").mapInArrow(pack, "part int, entries binary")
 
@@ -264,15 +265,26 @@ def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Returns ``row`` (the document as a struct, ``text`` cleaned) and ``lines_removed``. Lines end at a
     newline. Lines with fewer than three different words always stay; null texts stay null.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
-    whole = docs.select(F.struct("*").alias("row"))
+    gone = stored(repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    bits = marks(gone, F.col("doc_id"))
+
+    def with_lines_gone(some: bool) -> DataFrame:
+        """The documents that may lose lines, which have to be joined, or all others."""
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(marked(bits, batch.column("doc_id").to_numpy()) == some))
+
+        return docs.mapInArrow(choose, docs.schema).select(F.struct("*").alias("row"))
+
     lines = F.split("row.text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return (whole.join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
-            .select(F.col("row").withField("text", text).alias("row"),
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed")))
+    cleaned = (with_lines_gone(True).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
+               .select(F.col("row").withField("text", text).alias("row"),
+                       F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed")))
+    return cleaned.unionByName(with_lines_gone(False).withColumn("lines_removed", F.lit(0)))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
