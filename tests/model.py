@@ -52,16 +52,17 @@ def parse_date(text):
 
 
 def envelope(doc, entity):
-    if isinstance(doc, list):
-        return "array", doc
-    if isinstance(doc, dict):
-        for k in [entity] + PREFERRED:
-            if k in doc and isinstance(doc[k], list):
-                return k, doc[k]
-        for k, v in doc.items():
-            if isinstance(v, list):
-                return k, v
-    return None, None
+    """Where the records are: a bare array, or the array under the best-ranked key of an object.
+
+    The entity's own name ranks first, then the usual names, then any other key by its place.
+    """
+    if not isinstance(doc, dict):
+        return ("array", doc) if isinstance(doc, list) else (None, None)
+    ranked = [entity, *PREFERRED]
+    arrays = {key: place for place, key in enumerate(doc) if type(doc[key]) is list}
+    best = min(arrays, default=None,
+               key=lambda key: ranked.index(key) if key in ranked else len(ranked) + arrays[key])
+    return best, doc.get(best)
 
 
 def distinct_responses(rows):

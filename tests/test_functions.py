@@ -66,3 +66,13 @@ def test_envelope_prefers_entity_then_fixed_keys(spark):
 def test_string_that_looks_like_an_array_is_not_an_envelope(spark):
     assert _envelope(spark, '{"note":"[1,2]","z":[{"a":1}]}', "x")[:2] == ("z", ['{"a":1}'])
     assert _envelope(spark, '{"data":"[{\\"a\\":1}]","rows":[]}', "x")[:2] == ("rows", [])
+
+
+def test_text_after_a_date_or_document_counts(spark):
+    from unfurl.functions.dates import parse_day_first
+    from unfurl.functions.envelope import is_json
+
+    rows = spark.createDataFrame([("05.03.2024\n", '{"a":1}x'), ("2024-03-05\n", '{"a":1}{"b":2}'), ("05.03.2024", '{"a":1} ')],
+                                 "day string, body string")
+    got = rows.select(parse_day_first("day").isNotNull(), is_json("body")).collect()
+    assert [tuple(x) for x in got] == [(False, False), (False, False), (True, True)]

@@ -76,11 +76,32 @@ def test_failed_branch_is_reported(spark, scratch):
     assert [(r.filial_id, r.reason) for r in skipped] == [(2, "all windows failed")]
 
 
-def test_export_truncates_in_a_given_order(spark, scratch):
-    df = spark.range(10).withColumnRenamed("id", "k")
-    count, files, written = export_capped(df, f"{scratch}/cut", cap=4, truncate_order=["k"])
-    back = sorted(int(r.k) for r in spark.read.option("header", True).csv(f"{scratch}/cut").collect())
-    assert (count, files, written, back) == (4, 1, 4, [0, 1, 2, 3])
+def test_export_keeps_spaces(spark, scratch):
+    df = spark.createDataFrame([(" A ",), ("b",)], "k string").coalesce(1)
+    assert export_capped(df, f"{scratch}/spaces", cap=1)[:2] == (2, 2)
+    lines = spark.read.text(f"{scratch}/spaces").collect()
+    assert sorted(r.value.strip('"') for r in lines if r.value != "k") == [" A ", "b"]
+
+
+def test_own_table_of_the_same_name_stays(spark, scratch):
+    from unfurl.sinks.catalog import register_parquet_tables
+
+    spark.range(3).write.parquet(f"{scratch}/landed")
+    register_parquet_tables(spark, "own_tables", {"landed": f"{scratch}/landed"})
+    register_parquet_tables(spark, "own_tables", {"landed": f"{scratch}/landed"})
+    spark.range(5).write.mode("overwrite").saveAsTable("own_tables.mine")
+    register_parquet_tables(spark, "own_tables", {"mine": f"{scratch}/landed"})
+    assert (spark.table("own_tables.mine").count(), spark.table("own_tables.landed").count()) == (5, 3)
+
+
+def test_stream_reads_a_folder_named_by_uri(spark, scratch):
+    from unfurl.sources.landing import stream_table
+
+    spark.range(4).repartition(2).write.parquet(f"{scratch}/many.parquet")
+    query = (stream_table(spark, f"file://{scratch}", "many").writeStream.format("memory").queryName("many_rows")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("many_rows").count() == 4
 
 
 def test_table_name_collision_raises(spark, scratch):

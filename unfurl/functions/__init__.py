@@ -1,10 +1,10 @@
 """Column expressions shared by the operators: date texts, money, JSON envelopes and record kinds."""
 
-from unfurl.functions.dates import date_form_class, parse_day_first, day_first_readable
+from unfurl.functions.dates import date_form_class, parse_day_first
 from unfurl.functions.money import to_cents, sum_cents
-from unfurl.functions.records import is_active, null_safe_struct_eq
+from unfurl.functions.records import is_active
 
 __all__ = [
-    "date_form_class", "parse_day_first", "day_first_readable",
-    "to_cents", "sum_cents", "is_active", "null_safe_struct_eq",
+    "date_form_class", "parse_day_first",
+    "to_cents", "sum_cents", "is_active",
 ]

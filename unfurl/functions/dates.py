@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first text with an optional time: groups day, month, year, hour, minute, second.
-DMY_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+DMY_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
 # ISO calendar date: groups year, month, day.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _col(c) -> Column:
@@ -51,11 +51,6 @@ def parse_day_first(c) -> Column:
     return F.coalesce(_parse_dmy(text), _parse_iso(text))
 
 
-def day_first_readable(c) -> Column:
-    """True when the text is one of the accepted forms and names a real calendar date."""
-    return parse_day_first(c).isNotNull()
-
-
 def date_form_class(c) -> Column:
     """Classify a date text: dmy, dmy_time, iso, invalid, empty or null (for string input)."""
     text = _col(c)

@@ -26,7 +26,9 @@ def _col(c) -> Column:
 
 def is_json(body) -> Column:
     """True when the text parses as one JSON document."""
-    return F.try_parse_json(_col(body)).isNotNull()
+    # Within brackets, text after the document is an error or a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
+    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
 
 
 def top_level_map(body) -> Column:
@@ -102,19 +104,6 @@ def element_texts(array_text, array_variants=None) -> Column:
     return F.zip_with(raw, parsed, pick)
 
 
-def json_kind(text) -> Column:
-    """JSON type of a JSON text: object, array, string, number, boolean or null."""
-    v = F.try_parse_json(_col(text))
-    first = F.substring(F.to_json(v), 1, 1)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(first == "{", F.lit("object"))
-            .when(first == "[", F.lit("array"))
-            .when(first == '"', F.lit("string"))
-            .when(first.isin("t", "f"), F.lit("boolean"))
-            .otherwise(F.lit("number")))
-
-
 def canonical_json(text) -> Column:
     """JSON text normalised for comparison as a JSON value: sorted keys, compact, numbers by value."""
     return F.to_json(F.try_parse_json(_col(text)))

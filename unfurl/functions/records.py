@@ -10,8 +10,3 @@ def is_active(c="state") -> Column:
     """A record is active when its state, upper-cased and not trimmed, equals ``A``; null is not."""
     state = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.upper(state.cast("string")) == F.lit("A"), F.lit(False))
-
-
-def null_safe_struct_eq(left: Column, right: Column) -> Column:
-    """Exact equality of two values of the same type, nested values included, null equal to null."""
-    return left.eqNullSafe(right)

@@ -177,7 +177,7 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
 PRODUCT_GROUP = "struct<product_group_id bigint, parent_id bigint, name string>"
 
 
-def product_group_paths(spark: SparkSession, root: str, max_depth: int = 64) -> DataFrame:
+def product_group_paths(spark: SparkSession, root: str) -> DataFrame:
     """Depth, root and name path of every product group in each branch's latest snapshot.
 
     Breadth-first from the roots: each level is one join of the frontier with the groups whose
@@ -194,7 +194,7 @@ def product_group_paths(spark: SparkSession, root: str, max_depth: int = 64) ->
     frontier = roots.select("filial_id", "product_group_id", F.lit(0).alias("depth"),
                             F.col("product_group_id").alias("root_id"), F.col("name").alias("path"))
     levels = [frontier.checkpoint(eager=True)]
-    for _ in range(max_depth):
+    while True:
         cur = levels[-1]
         nxt = (groups.alias("c").join(cur.alias("p"), (F.col("c.filial_id") == F.col("p.filial_id"))
                                       & (F.col("c.parent_id") == F.col("p.product_group_id")))

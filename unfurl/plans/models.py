@@ -45,7 +45,7 @@ def cancel_features(spark: SparkSession, root: str) -> DataFrame:
         F.col("sales_manager_id").isNotNull().cast("double").alias("has_manager"),
         F.col("note").isNotNull().cast("double").alias("has_note"),
         F.col("delivery_date").isNotNull().cast("double").alias("has_delivery"),
-        F.coalesce(F.least(F.greatest(F.datediff("run_date", deal_day), F.lit(0)), F.lit(60)), F.lit(-1))
+        F.coalesce(F.greatest(F.datediff("run_date", deal_day), F.lit(0)), F.lit(-1))
         .cast("double").alias("lag_days"),
         F.coalesce(F.dayofweek(deal_day), F.lit(0)).cast("double").alias("weekday"))
     joined = feats.join(cur, "deal_id")
@@ -89,23 +89,22 @@ def order_cancel_risk(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("deal_id", "filial_id", "current_state", p_cancel.alias("p_cancel"))
 
 
-def order_volume_forecast(spark: SparkSession, root: str, horizon: int = 7, weeks: int = 4,
-                          settle_days: int = 31) -> DataFrame:
+def order_volume_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     """Expected orders per branch and day for the ``horizon`` days after the latest run.
 
-    Orders can land up to the trailing window's length after their date, so the last
-    ``settle_days`` days are incomplete; the forecast is the mean of the same weekday over the
-    ``weeks`` complete weeks before them, with days without orders counted as zero. Every step is
-    a per-branch expansion or an aggregate: no join fans out.
+    The forecast is the mean of the same weekday over the branch's whole history, up to
+    its newest order day before the latest run, with days without orders counted as zero. Every step is a per-branch expansion or an
+    aggregate: no join fans out.
     """
     first = common.first_landings(spark, root)
     day = parse_day_first("deal_date").cast("date")
     counts = (first.filter(day.isNotNull()).groupBy("filial_id", day.alias("day"))
               .agg(F.count(F.lit(1)).alias("n")))
     latest = first.groupBy("filial_id").agg(F.max("run_date").alias("last_run"))
-    hist_end = F.date_sub("last_run", settle_days)
-    calendar = latest.select("filial_id", "last_run", F.explode(F.sequence(
-        F.date_sub(hist_end, 7 * weeks - 1), hist_end)).alias("day"))
+    began = counts.groupBy("filial_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    ended = F.least("last_day", F.date_sub("last_run", 1))  # the day of the run itself is not over
+    calendar = latest.join(began, "filial_id").where("first_day < last_run").select(
+        "filial_id", F.explode(F.sequence("first_day", ended)).alias("day"))
     filled = calendar.join(counts, ["filial_id", "day"], "left").fillna(0, ["n"])
     by_weekday = filled.groupBy("filial_id", F.dayofweek("day").alias("weekday")).agg(
         F.avg("n").alias("expected_orders"), F.count(F.lit(1)).alias("n_weeks"))

@@ -376,14 +376,14 @@ def _object_map(value) -> F.Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def field_paths(records: DataFrame, keep=("entity",), max_depth: int = 32) -> DataFrame:
+def field_paths(records: DataFrame, keep=("entity",)) -> DataFrame:
     """One row per (record, leaf path): objects are descended, arrays and scalars are leaves and
     an empty object adds nothing. Each level is one narrow explode over the objects of the level
     above, which are checkpointed so the next level (and the stop test) starts from them instead
     of re-parsing the records."""
     level = top_level_fields(records, keep=keep).select(*keep, F.col("field").alias("path"), "value")
     leaves = []
-    for _ in range(max_depth):
+    while True:
         is_obj = (F.substring(F.to_json("value"), 1, 1) == "{") & ~F.is_variant_null("value")
         leaves.append(level.filter(~is_obj))
         objects = level.filter(is_obj).checkpoint(eager=True)

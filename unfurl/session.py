@@ -36,8 +36,8 @@ def build_session(master: str | None = None, app_name: str = "unfurl",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when none is configured.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; the fallback
-    exists for local runs and tests.
+    On a cluster ``spark.checkpoint.dir`` has to name a shared folder, which is used as is; the
+    fallback exists for local runs and tests only.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -45,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="unfurl-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

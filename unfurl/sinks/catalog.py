@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 # Rows one spreadsheet holds, header included.
 SPREADSHEET_ROWS = 1_048_576
+# Description of the tables registered here, by which they are known again.
+REGISTERED = "landing table registered by unfurl"
 
 
 def register_parquet_tables(spark: SparkSession, database: str, tables: dict[str, str]) -> None:
-    """Register Parquet folders as external tables of ``database`` (replacing earlier entries of
-    the same names; the files themselves are never touched)."""
+    """Register Parquet folders as external tables of ``database``.
+
+    Entries made here before are replaced; the files themselves are never touched. A table of the
+    same name that someone else made stays as it is.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in tables.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        if spark.catalog.tableExists(f"`{database}`.`{name}`"):
+            if spark.catalog.getTable(f"`{database}`.`{name}`").description != REGISTERED:
+                continue
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", description=REGISTERED)
 
 
 def catalog_row_counts(spark: SparkSession, database: str, cap: int = SPREADSHEET_ROWS,

@@ -43,11 +43,13 @@ def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        # Hadoop rename does not overwrite; the pointer is tiny, so delete-then-rename is the swap.
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
+    # A rename that overwrites is one step, so there is a pointer at any time, the old one or the new.
+    files = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(files, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    files.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(tmp), fs.makeQualified(target), overwrite)
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:

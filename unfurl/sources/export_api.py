@@ -59,7 +59,7 @@ def _fetch_http(req: dict, options: dict) -> tuple[int | None, str | None, str |
     try:
         resp = http.get(req["url"], headers=headers, params=params, timeout=timeout)
     except Exception as exc:  # network failures become rows, not lost tasks
-        return None, f"{type(exc).__name__}: {exc}"[:1000], None
+        return None, f"{type(exc).__name__}: {exc}", None
     error = None if resp.status_code == 200 else f"{resp.status_code} {resp.reason}"
     return resp.status_code, error, resp.text
 
