@@ -173,4 +173,4 @@ def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that importance resampling keeps."""
-    return fit_sampler(docs, spark.read.parquet(f"{root}/labels.parquet"))[0].keep(docs)
+    return fit_sampler(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))[0].keep(docs)
