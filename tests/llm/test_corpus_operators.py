@@ -109,6 +109,21 @@ def test_line_dedup_matches_brute_force(spark):
     assert line_dedup.remove_repeated_lines(spark, table(spark, texts), "").columns == table(spark, texts).columns
 
 
+def test_line_dedup_of_many_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PARTNERS", 1)  # so that further passes are needed
+    monkeypatch.setattr(line_dedup, "MORE", 2)
+    rng = random.Random(8)
+    base = WORDS[:80]
+    lines = [" ".join(edited(rng, base, rng.randrange(4, 14))) for _ in range(150)]
+    wanted, seen = [], []
+    for line in lines:
+        words = set(line.split())
+        wanted.append("" if any(100 * len(words & x) >= 80 * len(words | x) for x in seen) else line)
+        seen.append(words)
+    got = {x.row.doc_id: x.row.text for x in line_dedup.dedup_lines(table(spark, lines)).collect()}
+    assert [got[i] for i in range(len(lines))] == wanted
+
+
 def vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))

@@ -10,6 +10,10 @@ are joined through the words in their prefix:
    parity sketches differ in more bits than they may differ in words.
 3. The Jaccard similarity of the rest is computed on the full sets.
 
+A line goes as soon as one earlier line is similar, so a set first meets only a few of the earlier sets
+that pass the filters. Sets that had more of them, and none similar, meet more in another pass. Thousands
+of near copies of one line thus cost a few pairs each.
+
 The order needs no exact word counts, only one order for all tasks. It comes from a table of fixed
 size that counts hashed words over all lines; words that share a cell merely rank as more frequent.
 """
@@ -17,6 +21,7 @@ size that counts hashed words over all lines; words that share a cell merely ran
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,9 +40,12 @@ HEAVY_SHARE = 50_000  # a set on more than one line in so many is heavy, so ther
 PART_BYTES = 12 << 20  # index entries joined in one task
 
 LINE_BYTES = 1 << 20  # of whole texts whose lines are handled together
+PARTNERS = 4  # earlier sets that a set meets at each word in the first pass
+MORE = 16  # times as many in each further pass
 SINGLE = 6  # rank of a cell that counted one word only
 
-ENTRY = np.dtype([("word", "<u4"), ("position", "<u2"), ("size", "<i4"), ("id", "<i8"), ("sketch", "<u8")])
+ENTRY = np.dtype([("word", "<u4"), ("position", "<u2"), ("size", "<i4"), ("id", "<i8"), ("sketch", "<u8"),
+                  ("doc_id", "<i8"), ("line", "<i4")])
 
 
 class Lines:
@@ -168,6 +176,7 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
                 entries["position"] = np.minimum(position, 65535)
                 entries["size"], entries["id"] = lines.sizes[line], lines.id[line]
                 entries["sketch"] = lines.sketch()[line]
+                entries["doc_id"], entries["line"] = ids[row + lines.text[line]], lines.line[line]
                 part = (words % np.uint64(parts)).astype(np.int64)
                 ends = np.cumsum(np.bincount(part, minlength=parts))
                 blocks = np.split(entries[np.argsort(part, kind="stable")], ends[:-1])
@@ -178,37 +187,72 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
     return docs.select("doc_id", "text").mapInArrow(pack, "part int, entries binary")
 
 
-def similar_at_words(entries: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of set ids that meet at an indexed word and pass all filters, without repeats."""
-    entries = entries[np.lexsort((entries["id"], entries["size"], entries["word"]))]
+def similar_at_words(entries: np.ndarray, percent: int, most: int, bits: np.ndarray | None = None) -> pa.Table:
+    """Pairs of sets that meet at an indexed word and pass all filters: ``a`` and the later ``b``.
+
+    At each word a set meets at most ``most`` earlier ones; ``more`` says that it could have met others.
+    With ``bits`` only the marked sets look for earlier ones. ``doc_id`` and ``line`` are b's first line.
+    """
+    entries = entries[np.lexsort([entries[x] for x in ("line", "doc_id", "id", "size", "word")])]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["word"][1:] != entries["word"][:-1]) | (entries["id"][1:] != entries["id"][:-1])
     entries = entries[new]
     word, size, ids, sketch = (np.ascontiguousarray(entries[x]) for x in ("word", "size", "id", "sketch"))
+    age = np.empty(len(entries), np.int64)
+    age[np.lexsort([entries[x] for x in ("id", "line", "doc_id")])] = np.arange(len(entries))
     rest = size - entries["position"]
-    found, later, step = [np.zeros((0, 2), np.int64)], np.arange(1, len(entries)), 1
-    while len(later):
-        earlier = later - step
-        near = (word[later] == word[earlier]) & (100 * size[earlier] >= percent * size[later])
-        later, earlier = later[near], earlier[near]  # sizes grow within a word, so the others are done
-        total = size[later] + size[earlier]
+    asks = np.ones(len(entries), bool) if bits is None else marked(bits, ids)
+    met, more = np.zeros(len(entries), np.int64), np.zeros(len(entries), bool)
+    found, high, step = [np.zeros((2, 0), np.int64)], np.arange(1, len(entries)), 1
+    while len(high):
+        low = high - step
+        near = (word[high] == word[low]) & (100 * size[low] >= percent * size[high])
+        high, low = high[near], low[near]  # sizes grow within a word, so the others are done
+        b = np.where(age[high] > age[low], high, low)
+        a = (high + low - b)[asks[b]]
+        b = b[asks[b]]
+        total = size[a] + size[b]
         needed = _needed(total, percent)
-        good = (np.minimum(rest[later], rest[earlier]) >= needed) & (
-            np.bitwise_count(sketch[later] ^ sketch[earlier]) <= total - 2 * needed)
-        found.append(np.sort(np.stack([ids[later[good]], ids[earlier[good]]], axis=1), axis=1))
+        good = (np.minimum(rest[a], rest[b]) >= needed) & (np.bitwise_count(sketch[a] ^ sketch[b]) <= total - 2 * needed)
+        a, b = a[good], b[good]
+        full = met[b] >= most
+        more[b[full]], asks[b[full]] = True, False
+        found.append(np.stack([a[~full], b[~full]]))
+        np.add.at(met, b[~full], 1)
         step += 1
-        later = later[later >= step]
-    pairs = np.concatenate(found)
-    return np.unique(pairs, axis=0) if len(pairs) else pairs
-
-
-def _candidates(index: DataFrame, parts: int, percent: int) -> DataFrame:
+        high = high[high >= step]
+    a, b = np.concatenate(found, axis=1)
+    order = np.lexsort((ids[a], ids[b]))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (ids[a[1:]] != ids[a[:-1]]) | (ids[b[1:]] != ids[b[:-1]])
+    a, b = a[new], b[new]
+    return pa.table({"a": ids[a], "b": ids[b], "doc_id": entries["doc_id"][b], "line": entries["line"][b],
+                     "more": np.isin(ids[b], ids[more])})
+
+
+def _candidates(index: DataFrame, parts: int, percent: int, most: int, bits: np.ndarray | None) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         blocks = [np.frombuffer(x, ENTRY) for x in table.column("entries").to_pylist()]
-        pairs = similar_at_words(np.concatenate(blocks), percent)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return similar_at_words(np.concatenate(blocks), percent, most, bits)
+
+    pairs = index.groupBy("part").applyInArrow(join, "a long, b long, doc_id long, line int, more boolean")
+    return pairs.groupBy("a", "b", "doc_id", "line").agg(F.max("more").alias("more"))
+
 
-    return index.groupBy("part").applyInArrow(join, "a long, b long").distinct()
+def _similar_to_earlier(docs: DataFrame, index: DataFrame, parts: int, percent: int) -> DataFrame:
+    """The first line of every set that is similar to a set seen earlier."""
+    passes, most, bits = [], PARTNERS, None
+    while bits is None or bits.any():
+        pairs = stored(_candidates(index, parts, percent, most, bits), "line-pairs")
+        words = _word_sets(docs, marks(pairs.select("a").union(pairs.select("b")), F.col("a")))
+        shared = F.size(F.array_intersect("words_a", "words_b"))
+        similar = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+                   .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared)))
+        passes.append(stored(similar.select("b", "doc_id", "line").distinct(), "similar-lines"))
+        bits = marks(pairs.where("more").join(passes[-1], "b", "left_anti"), F.col("b"))
+        most *= MORE
+    return reduce(DataFrame.unionByName, passes).select("doc_id", "line").distinct()
 
 
 def _word_sets(docs: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -245,18 +289,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     parts = 1 + int(entries or 0) * ENTRY.itemsize // PART_BYTES
 
     index = _index(docs, _frequency_ranks(read), heavy, parts, percent)
-    pairs = stored(_candidates(index, parts, percent), "line-pairs")
-    words = _word_sets(docs, marks(pairs.select("a").union(pairs.select("b")), F.col("a")))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    similar = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-               .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared)).select("a", "b"))
-
-    firsts = sets.select("id", "first")
-    met = (similar.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-           .select(F.greatest("first_a", "first_b").alias("later")).distinct())
     copies = (lines.join(sets.where("copies > 1").select("id", "check", "first"), ["id", "check"])
               .where("struct(doc_id, line) != first").select("doc_id", "line"))
-    return copies.unionByName(met.select("later.doc_id", "later.line"))
+    return copies.unionByName(_similar_to_earlier(docs, index, parts, percent))
 
 
 def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
