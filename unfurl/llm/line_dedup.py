@@ -11,8 +11,8 @@ are joined through the words in their prefix:
 3. The Jaccard similarity of the rest is computed on the full sets.
 
 A line goes as soon as one earlier line is similar, so a set first meets only a few of the earlier sets
-that pass the filters. Sets that had more of them, and none similar, meet more in another pass. Thousands
-of near copies of one line thus cost a few pairs each.
+that pass the filters. Sets that had more of them, and none similar, meet more in another pass over the
+index entries of the words in question. Thousands of near copies of one line thus cost a few pairs each.
 
 The order needs no exact word counts, only one order for all tasks. It comes from a table of fixed
 size that counts hashed words over all lines; words that share a cell merely rank as more frequent.
@@ -187,11 +187,15 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
     return docs.select("doc_id", "text").mapInArrow(pack, "part int, entries binary")
 
 
-def similar_at_words(entries: np.ndarray, percent: int, most: int, bits: np.ndarray | None = None) -> pa.Table:
+PAIR_SCHEMA = "a long, doc_a long, b long, doc_id long, line int, more boolean, entries binary"
+
+
+def similar_at_words(entries: np.ndarray, percent: int, most: int, bits: np.ndarray | None = None) -> pa.RecordBatch:
     """Pairs of sets that meet at an indexed word and pass all filters: ``a`` and the later ``b``.
 
-    At each word a set meets at most ``most`` earlier ones; ``more`` says that it could have met others.
-    With ``bits`` only the marked sets look for earlier ones. ``doc_id`` and ``line`` are b's first line.
+    At each word a set meets at most ``most`` earlier ones; ``more`` says that it could have met others. The
+    last row then holds all ``entries`` of such words. With ``bits`` only the marked sets look for earlier ones.
+    ``doc_a`` is a document with the line a; ``doc_id`` and ``line`` are the first place of b.
     """
     entries = entries[np.lexsort([entries[x] for x in ("line", "doc_id", "id", "size", "word")])]
     new = np.ones(len(entries), bool)
@@ -227,17 +231,30 @@ def similar_at_words(entries: np.ndarray, percent: int, most: int, bits: np.ndar
     new = np.ones(len(a), bool)
     new[1:] = (ids[a[1:]] != ids[a[:-1]]) | (ids[b[1:]] != ids[b[:-1]])
     a, b = a[new], b[new]
-    return pa.table({"a": ids[a], "b": ids[b], "doc_id": entries["doc_id"][b], "line": entries["line"][b],
-                     "more": np.isin(ids[b], ids[more])})
+    unfinished = entries[np.isin(word, word[more])]
+    columns = [ids[a], entries["doc_id"][a], ids[b], entries["doc_id"][b], entries["line"][b], np.isin(ids[b], ids[more])]
+    last = [None] if len(unfinished) else []
+    return pa.RecordBatch.from_arrays(
+        [*(pa.concat_arrays([pa.array(x), pa.array(last, pa.array(x).type)]) for x in columns),
+         pa.array([None] * len(a) + [unfinished.tobytes() for _ in last], pa.binary())],
+        ["a", "doc_a", "b", "doc_id", "line", "more", "entries"])
 
 
-def _candidates(index: DataFrame, parts: int, percent: int, most: int, bits: np.ndarray | None) -> DataFrame:
+def _first_pass(index: DataFrame, percent: int) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         blocks = [np.frombuffer(x, ENTRY) for x in table.column("entries").to_pylist()]
-        return similar_at_words(np.concatenate(blocks), percent, most, bits)
+        return pa.Table.from_batches([similar_at_words(np.concatenate(blocks), percent, PARTNERS)])
+
+    return index.groupBy("part").applyInArrow(join, PAIR_SCHEMA)
+
 
-    pairs = index.groupBy("part").applyInArrow(join, "a long, b long, doc_id long, line int, more boolean")
-    return pairs.groupBy("a", "b", "doc_id", "line").agg(F.max("more").alias("more"))
+def _further_pass(unfinished: DataFrame, percent: int, most: int, bits: np.ndarray) -> DataFrame:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column("entries"):
+                yield similar_at_words(np.frombuffer(block.as_py(), ENTRY), percent, most, bits)
+
+    return unfinished.select("entries").mapInArrow(join, PAIR_SCHEMA)
 
 
 def _similar_to_earlier(docs: DataFrame, index: DataFrame, parts: int, percent: int) -> DataFrame:
@@ -255,11 +272,14 @@ def _similar_to_earlier(docs: DataFrame, index: DataFrame, parts: int, percent:
     return reduce(DataFrame.unionByName, passes).select("doc_id", "line").distinct()
 
 
-def _word_sets(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """The words of the marked sets, a row per set."""
+def _word_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The words of the sets in ``pairs``, a row per set. Texts without such a set are skipped."""
+    bits = marks(pairs.select("a").union(pairs.select("b")), F.col("a"))
+    places = marks(pairs.select("doc_a").union(pairs.select("doc_id")), F.col("doc_a"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marked(places, batch.column("doc_id").to_numpy())))
             for _, lines in _groups(batch.column("text")):
                 _, first = np.unique(lines.id, return_index=True)
                 chosen = first[marked(bits, lines.id[first]) & (lines.sizes[first] >= LEAST_WORDS)]
@@ -267,7 +287,26 @@ def _word_sets(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(lines.id[chosen]), pa.array(
                     words, pa.list_(pa.int64()))], ["id", "words"])
 
-    return docs.select("text").mapInArrow(read, "id long, words array<long>").dropDuplicates(["id"])
+    return docs.select("doc_id", "text").mapInArrow(read, "id long, words array<long>").dropDuplicates(["id"])
+
+
+def _similar_to_earlier(docs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The first line of every set that is similar to a set seen earlier."""
+    passes, most = [], PARTNERS
+    met = stored(_first_pass(index, percent), "line-pairs")
+    while True:
+        pairs = (met.where("entries is null").groupBy("a", "b", "doc_id", "line")
+                 .agg(F.min("doc_a").alias("doc_a"), F.max("more").alias("more")))
+        words = _word_sets(docs, met.where("entries is null"))
+        shared = F.size(F.array_intersect("words_a", "words_b"))
+        similar = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+                   .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared)))
+        passes.append(stored(similar.select("b", "doc_id", "line").distinct(), "similar-lines"))
+        bits = marks(pairs.where("more").join(passes[-1], "b", "left_anti"), F.col("b"))
+        if not bits.any():
+            return reduce(DataFrame.unionByName, passes).select("doc_id", "line").distinct()
+        most *= MORE
+        met = stored(_further_pass(met.where("entries is not null"), percent, most, bits), "line-pairs")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -291,7 +330,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     index = _index(docs, _frequency_ranks(read), heavy, parts, percent)
     copies = (lines.join(sets.where("copies > 1").select("id", "check", "first"), ["id", "check"])
               .where("struct(doc_id, line) != first").select("doc_id", "line"))
-    return copies.unionByName(_similar_to_earlier(docs, index, parts, percent))
+    return copies.unionByName(_similar_to_earlier(docs, index, percent))
 
 
 def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
