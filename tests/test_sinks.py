@@ -76,6 +76,32 @@ def test_failed_branch_is_reported(spark, scratch):
     assert [(r.filial_id, r.reason) for r in skipped] == [(2, "all windows failed")]
 
 
+def test_second_sync_of_a_day_replaces_its_tables(spark, scratch):
+    # Made-up landing rows: keys of two types, a text among payments, then a later answer without payments.
+    import datetime as dt
+    from unfurl.sinks.tables import table_exists
+    schema = ("response_id bigint, filial_id bigint, entity string, run_date date, window_no int, date_begin string, "
+              "date_end string, requested_at timestamp_ntz, http_status int, error string, body string")
+
+    def land(number, body):
+        row = (number, 7, "cashin", dt.date(2026, 6, 1), 1, "01.05.2026", "31.05.2026",
+               dt.datetime(2026, 6, 1, number), 200, None, body)
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{scratch}/land/api_responses.parquet")
+
+    def run():
+        return {r.table_name: r.row_count for r in
+                sync.sync_entity_run(spark, f"{scratch}/land", "cashin", True, f"{scratch}/wh").collect()}
+
+    land(1, '[{"cashin_id":1,"payments":[{"k":1},"x",{"k":2}]},{"cashin_id":"2","payments":[null,{"k":"a"}]}]')
+    assert run() == run() == {"cashin": 2, "cashin_payments": 3}
+    payments = read_current(spark, f"{scratch}/wh/cashin_payments")
+    assert {r.filial_id for r in payments.collect()} == {7}
+    land(2, '[{"cashin_id":1},{"cashin_id":2},{"cashin_id":3}]')
+    assert run() == {"cashin": 3}
+    assert read_current(spark, f"{scratch}/wh/cashin").count() == 3
+    assert not table_exists(spark, f"{scratch}/wh/cashin_payments")
+
+
 def test_export_keeps_spaces(spark, scratch):
     df = spark.createDataFrame([(" A ",), ("b",)], "k string").coalesce(1)
     assert export_capped(df, f"{scratch}/spaces", cap=1)[:2] == (2, 2)

@@ -93,6 +93,12 @@ def publish_version(spark: SparkSession, table_path: str, version: str) -> None:
     _write_text_atomic(spark, f"{table_path.rstrip('/')}/{POINTER}", version)
 
 
+def retire_table(spark: SparkSession, table_path: str) -> None:
+    """Leave the table without a current version, in one step; its files stay."""
+    if table_exists(spark, table_path):
+        _write_text_atomic(spark, f"{table_path.rstrip('/')}/{POINTER}", "")
+
+
 def replace_table(df: DataFrame, table_path: str, version: str | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``table_path``; returns its folder."""
     name = version or f"v-{uuid.uuid4().hex}"

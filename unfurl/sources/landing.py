@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ORDER_DOC_SLOT = ("filial_id", "run_date", "window_no", "pos")
 RESPONSE_KEY = ("response_id",)
@@ -26,6 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> str:
+    """A short text that changes whenever files of a landing table are added, replaced or removed."""
+    files = read_table(spark, root, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.lower(F.hex(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))))).first()[0]
+
+
 def order_docs(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Order records; with ``distinct`` exact landed copies count once."""
     df = read_table(spark, root, "order_docs")
