@@ -91,7 +91,7 @@ def test_line_dedup_matches_brute_force(spark):
     for _ in range(25):
         base = rng.choices(WORDS, k=12)
         lines += [" ".join(edited(rng, base, n)) for n in (0, 0, 1, 3)]
-    lines += ["a b", "a b", ""]
+    lines += ["a b", "b a", "a", "a", "a c", "", ""]
     rng.shuffle(lines)
     texts = [None, ""] + ["\n".join(lines[i:i + 5]) for i in range(0, len(lines), 5)]
     seen, wanted = [], {}
@@ -99,9 +99,9 @@ def test_line_dedup_matches_brute_force(spark):
         left = []
         for line in (text or "").split("\n"):
             words = set(line.split())
-            if len(words) < 3 or not any(100 * len(words & x) >= 80 * len(words | x) for x in seen):
+            if not words or not any(100 * len(words & x) >= 80 * len(words | x) for x in seen):
                 left.append(line)
-            if len(words) >= 3:
+            if words:
                 seen.append(words)
         wanted[i] = None if text is None else "\n".join(left)
     got = line_dedup.dedup_lines(table(spark, texts))

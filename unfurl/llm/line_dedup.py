@@ -33,7 +33,6 @@ from unfurl.llm.tables import marked, marks, stored
 from unfurl.llm.text import mix, text_buffer, word_hashes
 
 PERCENT = 80  # least Jaccard similarity of two lines that count as copies
-LEAST_WORDS = 3  # lines with fewer different words say too little to be called copies
 CELLS = 1 << 22  # of the word count table
 CHUNK = 1 << 14  # cells per row while the table is summed
 HEAVY_SHARE = 50_000  # a set on more than one line in so many is heavy, so there are at most that many
@@ -111,11 +110,10 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, lines in _groups(batch.column("text")):
             np.add(counts, np.bincount((lines.hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS),
                    out=counts, casting="unsafe")
-            long = lines.sizes >= LEAST_WORDS
-            n = int(long.sum())
+            n = len(lines.sizes)
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids[row + lines.text[long]]), pa.array(lines.line[long], pa.int32()),
-                pa.array(lines.sizes[long], pa.int32()), pa.array(lines.id[long]), pa.array(lines.check[long]),
+                pa.array(ids[row + lines.text]), pa.array(lines.line, pa.int32()),
+                pa.array(lines.sizes, pa.int32()), pa.array(lines.id), pa.array(lines.check),
                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                 ["doc_id", "line", "size", "id", "check", "chunk", "counts"])
     parts = counts.reshape(-1, CHUNK)
@@ -160,7 +158,7 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
             ids = batch.column("doc_id").to_numpy()
             for row, lines in _groups(batch.column("text"), ranks):
                 # No other set is similar to one so small that a single word more is too much.
-                use = (lines.sizes >= LEAST_WORDS) & (100 * lines.sizes >= percent * (lines.sizes + 1))
+                use = 100 * lines.sizes >= percent * (lines.sizes + 1)
                 if len(heavy):
                     at = np.minimum(np.searchsorted(heavy["id"], lines.id), len(heavy) - 1)
                     speaks = (heavy["doc_id"][at] == ids[row + lines.text]) & (heavy["line"][at] == lines.line)
@@ -282,7 +280,7 @@ def _word_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             batch = batch.filter(pa.array(marked(places, batch.column("doc_id").to_numpy())))
             for _, lines in _groups(batch.column("text")):
                 _, first = np.unique(lines.id, return_index=True)
-                chosen = first[marked(bits, lines.id[first]) & (lines.sizes[first] >= LEAST_WORDS)]
+                chosen = first[marked(bits, lines.id[first])]
                 words = [lines.words[lines.starts[i]:lines.starts[i] + lines.sizes[i]].view(np.int64) for i in chosen]
                 yield pa.RecordBatch.from_arrays([pa.array(lines.id[chosen]), pa.array(
                     words, pa.list_(pa.int64()))], ["id", "words"])
@@ -337,7 +335,7 @@ def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without repeated lines, with all their columns, and the number of lines removed.
 
     Returns ``row`` (the document as a struct, ``text`` cleaned) and ``lines_removed``. Lines end at a
-    newline. Lines with fewer than three different words always stay; null texts stay null.
+    newline. Lines without words always stay; null texts stay null.
     """
     gone = stored(repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("gone")), "repeated-lines")
     bits = marks(gone, F.col("doc_id"))
