@@ -112,6 +112,7 @@ def test_line_dedup_matches_brute_force(spark):
 def test_line_dedup_of_many_near_copies(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "PARTNERS", 1)  # so that further passes are needed
     monkeypatch.setattr(line_dedup, "MORE", 2)
+    monkeypatch.setattr(line_dedup, "BLOCK", 40)  # so that frequent words are cut
     rng = random.Random(8)
     base = WORDS[:80]
     lines = [" ".join(edited(rng, base, rng.randrange(4, 14))) for _ in range(150)]
@@ -124,6 +125,15 @@ def test_line_dedup_of_many_near_copies(spark, monkeypatch):
     assert [got[i] for i in range(len(lines))] == wanted
 
 
+def test_line_dedup_deals_out_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 40, raising=False)
+    docs = table(spark, [f"a b c d e f g h i {x}" for x in WORDS])
+    ranks = np.full(line_dedup.CELLS, 52, np.uint8)  # as of words that occur about 400 times
+    index = line_dedup._index(docs, ranks, np.zeros(0), 1000, 80).collect()
+    found = [(x.part, word) for x in index for word in np.frombuffer(x.entries, line_dedup.ENTRY)["word"].tolist()]
+    assert max(found.count(x) for x in set(found)) < 120
+
+
 def vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))

@@ -13,6 +13,8 @@ are joined through the words in their prefix:
 A line goes as soon as one earlier line is similar, so a set first meets only a few of the earlier sets
 that pass the filters. Sets that had more of them, and none similar, meet more in another pass over the
 index entries of the words in question. Thousands of near copies of one line thus cost a few pairs each.
+The entries of a frequent word are dealt out as blocks over several tasks. There a set first meets its own
+block; sets still without a similar one then meet all the others, each in a task of its own.
 
 The order needs no exact word counts, only one order for all tasks. It comes from a table of fixed
 size that counts hashed words over all lines; words that share a cell merely rank as more frequent.
@@ -37,6 +39,8 @@ CELLS = 1 << 22  # of the word count table
 CHUNK = 1 << 14  # cells per row while the table is summed
 HEAVY_SHARE = 50_000  # a set on more than one line in so many is heavy, so there are at most that many
 PART_BYTES = 12 << 20  # index entries joined in one task
+BLOCK = 1 << 15  # index entries of one word that are kept together
+CANDIDATES = 1 << 20  # pairs of entries looked at together
 
 LINE_BYTES = 1 << 20  # of whole texts whose lines are handled together
 PARTNERS = 4  # earlier sets that a set meets at each word in the first pass
@@ -44,7 +48,7 @@ MORE = 16  # times as many in each further pass
 SINGLE = 6  # rank of a cell that counted one word only
 
 ENTRY = np.dtype([("word", "<u4"), ("position", "<u2"), ("size", "<i4"), ("id", "<i8"), ("sketch", "<u8"),
-                  ("doc_id", "<i8"), ("line", "<i4")])
+                  ("doc_id", "<i8"), ("line", "<i4"), ("cut", "?")])
 
 
 class Lines:
@@ -168,14 +172,18 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
                 position = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
                 words = lines.words[lines.starts[line] + position]
                 shared = words >> np.uint64(56) > SINGLE  # a word seen once joins nothing
-                line, position, words = line[shared], position[shared], mix(words[shared])
+                line, position, words = line[shared], position[shared], words[shared]
+                # The rank tells how often a word occurs at most.
+                blocks = np.ceil(2 ** ((words >> np.uint64(56)) / 6) / BLOCK).astype(np.uint64)
+                words = mix(words)
                 entries = np.empty(len(line), ENTRY)
                 entries["word"] = words >> np.uint64(32)
                 entries["position"] = np.minimum(position, 65535)
                 entries["size"], entries["id"] = lines.sizes[line], lines.id[line]
                 entries["sketch"] = lines.sketch()[line]
                 entries["doc_id"], entries["line"] = ids[row + lines.text[line]], lines.line[line]
-                part = (words % np.uint64(parts)).astype(np.int64)
+                entries["cut"] = blocks > 1
+                part = (mix(words + mix(lines.id.view(np.uint64))[line] % blocks) % np.uint64(parts)).astype(np.int64)
                 ends = np.cumsum(np.bincount(part, minlength=parts))
                 blocks = np.split(entries[np.argsort(part, kind="stable")], ends[:-1])
                 used = [i for i in range(parts) if len(blocks[i])]
@@ -185,89 +193,110 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
     return docs.select("doc_id", "text").mapInArrow(pack, "part int, entries binary")
 
 
-PAIR_SCHEMA = "a long, doc_a long, b long, doc_id long, line int, more boolean, entries binary"
+PAIR_SCHEMA = "a long, doc_a long, b long, doc_id long, line int, word long, part int, entries binary"
 
 
-def similar_at_words(entries: np.ndarray, percent: int, most: int, bits: np.ndarray | None = None) -> pa.RecordBatch:
-    """Pairs of sets that meet at an indexed word and pass all filters: ``a`` and the later ``b``.
-
-    At each word a set meets at most ``most`` earlier ones; ``more`` says that it could have met others. The
-    last row then holds all ``entries`` of such words. With ``bits`` only the marked sets look for earlier ones.
-    ``doc_a`` is a document with the line a; ``doc_id`` and ``line`` are the first place of b.
-    """
+def ordered(entries: np.ndarray) -> np.ndarray:
+    """Index entries by word and size, one for each set at a word: that of its first line."""
     entries = entries[np.lexsort([entries[x] for x in ("line", "doc_id", "id", "size", "word")])]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["word"][1:] != entries["word"][:-1]) | (entries["id"][1:] != entries["id"][:-1])
-    entries = entries[new]
-    word, size, ids, sketch = (np.ascontiguousarray(entries[x]) for x in ("word", "size", "id", "sketch"))
-    age = np.empty(len(entries), np.int64)
-    age[np.lexsort([entries[x] for x in ("id", "line", "doc_id")])] = np.arange(len(entries))
-    rest = size - entries["position"]
-    asks = np.ones(len(entries), bool) if bits is None else marked(bits, ids)
-    met, more = np.zeros(len(entries), np.int64), np.zeros(len(entries), bool)
-    found, high, step = [np.zeros((2, 0), np.int64)], np.arange(1, len(entries)), 1
-    while len(high):
-        low = high - step
-        near = (word[high] == word[low]) & (100 * size[low] >= percent * size[high])
-        high, low = high[near], low[near]  # sizes grow within a word, so the others are done
-        b = np.where(age[high] > age[low], high, low)
-        a = (high + low - b)[asks[b]]
-        b = b[asks[b]]
-        total = size[a] + size[b]
-        needed = _needed(total, percent)
-        good = (np.minimum(rest[a], rest[b]) >= needed) & (np.bitwise_count(sketch[a] ^ sketch[b]) <= total - 2 * needed)
-        a, b = a[good], b[good]
-        full = met[b] >= most
-        more[b[full]], asks[b[full]] = True, False
-        found.append(np.stack([a[~full], b[~full]]))
-        np.add.at(met, b[~full], 1)
-        step += 1
-        high = high[high >= step]
+    return entries[new]
+
+
+def earlier_at_words(asks: np.ndarray, entries: np.ndarray, percent: int,
+                     most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where sets that ask meet earlier ones at an indexed word and pass all filters.
+
+    Both arrays are ordered. At each word a set meets at most ``most`` others, those of its own size first.
+    Returns the places of each pair in the two arrays, and which entries that ask could have met more.
+    """
+    ask = {x: np.ascontiguousarray(asks[x]) for x in ("size", "sketch", "doc_id", "line")}
+    other = {x: np.ascontiguousarray(entries[x]) for x in ("size", "sketch", "doc_id", "line")}
+    ask_rest, other_rest = asks["size"] - asks["position"], entries["size"] - entries["position"]
+    key = entries["word"].astype(np.int64) << 31 | other["size"]
+    word, size = asks["word"].astype(np.int64) << 31, ask["size"].astype(np.int64)
+    at = np.searchsorted(key, word | size)
+    low = np.searchsorted(key, word | -(-percent * size // 100))
+    high = np.searchsorted(key, word | np.minimum(100 * size // percent, (1 << 31) - 1), "right")
+    steps = 2 * np.maximum(high - at, at - low)  # upwards and downwards in turn
+    met, more = np.zeros(len(asks), np.int64), np.zeros(len(asks), bool)
+    found, done, width = [np.zeros((2, 0), np.int64)], 0, 8
+    todo = np.flatnonzero(steps)
+    while len(todo):
+        for some in np.array_split(todo, 1 + len(todo) * width // CANDIDATES):
+            count = np.minimum(steps[some] - done, width)
+            b = np.repeat(some, count)
+            step = done + np.arange(len(b)) - np.repeat(np.cumsum(count) - count, count)
+            a = at[b] + np.where(step % 2, -1 - step // 2, step // 2)
+            near = (a >= low[b]) & (a < high[b])
+            a, b = a[near], b[near]
+            earlier = (other["doc_id"][a] < ask["doc_id"][b]) | (
+                (other["doc_id"][a] == ask["doc_id"][b]) & (other["line"][a] < ask["line"][b]))
+            a, b = a[earlier], b[earlier]
+            total = other["size"][a].astype(np.int64) + ask["size"][b]
+            needed = _needed(total, percent)
+            good = ((np.minimum(other_rest[a], ask_rest[b]) >= needed)
+                    & (np.bitwise_count(other["sketch"][a] ^ ask["sketch"][b]) <= total - 2 * needed))
+            a, b = a[good], b[good]
+            fits = met[b] + np.arange(len(b)) - np.searchsorted(b, b) < most
+            more[b[~fits]] = True
+            found.append(np.stack([a[fits], b[fits]]))
+            np.add.at(met, b[fits], 1)
+        done, width = done + width, 2 * width
+        todo = todo[(steps[todo] > done) & ~more[todo]]
     a, b = np.concatenate(found, axis=1)
-    order = np.lexsort((ids[a], ids[b]))
-    a, b = a[order], b[order]
-    new = np.ones(len(a), bool)
-    new[1:] = (ids[a[1:]] != ids[a[:-1]]) | (ids[b[1:]] != ids[b[:-1]])
-    a, b = a[new], b[new]
-    unfinished = entries[np.isin(word, word[more])]
-    columns = [ids[a], entries["doc_id"][a], ids[b], entries["doc_id"][b], entries["line"][b], np.isin(ids[b], ids[more])]
-    last = [None] if len(unfinished) else []
-    return pa.RecordBatch.from_arrays(
-        [*(pa.concat_arrays([pa.array(x), pa.array(last, pa.array(x).type)]) for x in columns),
-         pa.array([None] * len(a) + [unfinished.tobytes() for _ in last], pa.binary())],
-        ["a", "doc_a", "b", "doc_id", "line", "more", "entries"])
+    return a, b, more
+
+
+def _pair_rows(asks: np.ndarray, entries: np.ndarray, a: np.ndarray, b: np.ndarray, more: np.ndarray,
+               part: int = 0, unfinished: np.ndarray | None = None) -> pa.Table:
+    """A row per pair of sets, one with only ``b`` per set that could meet more, one per unfinished word."""
+    first = np.unique(np.stack([entries["id"][a], asks["id"][b]]), axis=1, return_index=True)[1]
+    a, b = a[first], b[first]
+    pairs = pa.table({"a": entries["id"][a], "doc_a": entries["doc_id"][a], "b": asks["id"][b],
+                      "doc_id": asks["doc_id"][b], "line": asks["line"][b]})
+    words = [] if unfinished is None or not len(unfinished) else np.split(
+        unfinished, np.flatnonzero(np.diff(unfinished["word"])) + 1)
+    rows = pa.table({"word": pa.array([int(x["word"][0]) for x in words], pa.int64()),
+                     "part": pa.array([part] * len(words), pa.int32()),
+                     "entries": pa.array([x.tobytes() for x in words], pa.binary())})
+    return pa.concat_tables([pairs, pa.table({"b": np.unique(asks["id"][more])}), rows], promote_options="default")
 
 
 def _first_pass(index: DataFrame, percent: int) -> DataFrame:
+    """Sets meet others of their block."""
+
     def join(table: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(x, ENTRY) for x in table.column("entries").to_pylist()]
-        return pa.Table.from_batches([similar_at_words(np.concatenate(blocks), percent, PARTNERS)])
+        entries = ordered(np.concatenate([np.frombuffer(x, ENTRY) for x in table.column("entries").to_pylist()]))
+        a, b, more = earlier_at_words(entries, entries, percent, PARTNERS)
+        more |= entries["cut"]
+        unfinished = entries[np.isin(entries["word"], entries["word"][more])]
+        return _pair_rows(entries, entries, a, b, more, table.column("part")[0].as_py(), unfinished)
 
     return index.groupBy("part").applyInArrow(join, PAIR_SCHEMA)
 
 
-def _further_pass(unfinished: DataFrame, percent: int, most: int, bits: np.ndarray) -> DataFrame:
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.column("entries"):
-                yield similar_at_words(np.frombuffer(block.as_py(), ENTRY), percent, most, bits)
+def _further_pass(blocks: DataFrame, percent: int, most: int, bits: np.ndarray) -> DataFrame:
+    """The marked sets meet others of all blocks of their words."""
 
-    return unfinished.select("entries").mapInArrow(join, PAIR_SCHEMA)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(x.as_py(), ENTRY) for x in batch.column("entries")]
+            asks = [x[marked(bits, x["id"])].tobytes() or None for x in found]
+            asks = pa.RecordBatch.from_arrays([batch.column("word"), pa.array(asks, pa.binary())], ["word", "asks"])
+            yield asks.filter(asks.column("asks").is_valid())
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asks, entries in zip(batch.column("asks"), batch.column("entries"), strict=True):
+                asks, entries = np.frombuffer(asks.as_py(), ENTRY), np.frombuffer(entries.as_py(), ENTRY)
+                met = _pair_rows(asks, entries, *earlier_at_words(asks, entries, percent, most))
+                yield from met.combine_chunks().to_batches()
 
-def _similar_to_earlier(docs: DataFrame, index: DataFrame, parts: int, percent: int) -> DataFrame:
-    """The first line of every set that is similar to a set seen earlier."""
-    passes, most, bits = [], PARTNERS, None
-    while bits is None or bits.any():
-        pairs = stored(_candidates(index, parts, percent, most, bits), "line-pairs")
-        words = _word_sets(docs, marks(pairs.select("a").union(pairs.select("b")), F.col("a")))
-        shared = F.size(F.array_intersect("words_a", "words_b"))
-        similar = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-                   .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared)))
-        passes.append(stored(similar.select("b", "doc_id", "line").distinct(), "similar-lines"))
-        bits = marks(pairs.where("more").join(passes[-1], "b", "left_anti"), F.col("b"))
-        most *= MORE
-    return reduce(DataFrame.unionByName, passes).select("doc_id", "line").distinct()
+    asking = blocks.select("word", "entries").mapInArrow(ask, "word long, asks binary")
+    return (asking.join(blocks.select("word", "part"), "word").join(blocks, ["word", "part"])
+            .select("asks", "entries").mapInArrow(join, PAIR_SCHEMA))
 
 
 def _word_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -292,19 +321,20 @@ def _similar_to_earlier(docs: DataFrame, index: DataFrame, percent: int) -> Data
     """The first line of every set that is similar to a set seen earlier."""
     passes, most = [], PARTNERS
     met = stored(_first_pass(index, percent), "line-pairs")
+    blocks = met.where("entries is not null").select("word", "part", "entries")
     while True:
-        pairs = (met.where("entries is null").groupBy("a", "b", "doc_id", "line")
-                 .agg(F.min("doc_a").alias("doc_a"), F.max("more").alias("more")))
-        words = _word_sets(docs, met.where("entries is null"))
+        pairs = met.where("a is not null").groupBy("a", "b", "doc_id", "line").agg(F.min("doc_a").alias("doc_a"))
+        words = _word_sets(docs, met.where("a is not null"))
         shared = F.size(F.array_intersect("words_a", "words_b"))
         similar = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
                    .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared)))
         passes.append(stored(similar.select("b", "doc_id", "line").distinct(), "similar-lines"))
-        bits = marks(pairs.where("more").join(passes[-1], "b", "left_anti"), F.col("b"))
+        unsettled = met.where("a is null and b is not null").select("b").join(passes[-1], "b", "left_anti")
+        bits = marks(unsettled, F.col("b"))
         if not bits.any():
             return reduce(DataFrame.unionByName, passes).select("doc_id", "line").distinct()
         most *= MORE
-        met = stored(_further_pass(met.where("entries is not null"), percent, most, bits), "line-pairs")
+        met = stored(_further_pass(blocks, percent, most, bits), "line-pairs")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
