@@ -237,3 +237,13 @@ def test_quality_keeps_good_documents(spark):
                                  personal_data.find_personal_data, mixing.mix_documents, line_dedup.dedup_lines])
 def test_empty_table(spark, job):
     assert job(table(spark, ["a"]).limit(0)).count() == 0
+def test_mix_rakes_every_source(spark):
+    docs = table(spark, [" ".join(WORDS[:20 + i % 7]) for i in range(500)])
+    docs = docs.withColumn("source", F.format_string("s%03d", "doc_id"))
+    targets = {"source": {f"s{i:03}": 0.004 * (i % 2) for i in range(500)}}
+    got = mixing.mix_documents(docs, targets, kept=0.3).toPandas()
+    assert got.source.nunique() == 500
+    expected = (got.probability * got.tokens).groupby(got.doc_id % 2).agg(["min", "max"])
+    assert expected.loc[0, "max"] == 0 and np.allclose(expected.loc[1], 0.3 * 0.004 * got.tokens.sum())
+
+

@@ -24,7 +24,7 @@ from unfurl.llm.text import text_words
 TOPICS = 8
 TOPIC_CELLS = 1 << 10
 TOPIC_ROWS = 2000  # documents the topics are fitted to, taken by a hash of their id
-NAMED_VALUES = 200  # sources and languages raked on their own, by tokens; smaller ones are raked together
+BROADCAST_CELLS = 1_000_000  # a larger table of cells is joined by a shuffle
 KEPT_TOKENS = 0.7  # share of all tokens that the mix should have
 FLATTENING = 0.7  # target shares are the present ones to this power: small sources gain, large ones lose
 MARGINS = ("source", "lang", "topic")
@@ -114,22 +114,20 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     """Per document its cell, its probability and whether it is part of the mix.
 
     Takes ``doc_id`` (unique), ``text``, ``source`` and ``lang``; a null source or language is a value
-    of its own. The draw depends on the id only, so it can be repeated. Documents without words carry no
+    of its own. Every source and language is raked on its own; the driver holds a row for each combination
+    of source, language and topic that occurs. The draw depends on the id only, so it can be repeated. Documents without words carry no
     tokens and are drawn like the others of their cell.
     """
     measured = stored(measure(docs, fit_topics(docs)), "measured")
-    for margin in ("source", "lang"):
-        named = (measured.groupBy(F.coalesce(margin, F.lit("(none)")).alias("value")).agg(F.sum("tokens").alias("tokens"))
-                 .orderBy(F.desc("tokens"), "value").limit(NAMED_VALUES).collect())
-        value = F.coalesce(margin, F.lit("(none)"))
-        measured = measured.withColumn(margin, F.when(value.isin([x.value for x in named]), value).otherwise("(other)"))
+    measured = measured.withColumns({x: F.coalesce(x, F.lit("(none)")) for x in ("source", "lang")})
     cells = measured.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
     cells["probability"] = rake(cells, targets or flattened_targets(cells), kept)
     chances = docs.sparkSession.createDataFrame(
         cells[[*MARGINS, "probability"]], "source string, lang string, topic string, probability double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 53)) / float(1 << 53)
-    # One row per cell: at most 201 sources x 201 languages x 8 topics.
-    return (measured.join(F.broadcast(chances), list(MARGINS))
+    if len(cells) <= BROADCAST_CELLS:
+        chances = F.broadcast(chances)
+    return (measured.join(chances, list(MARGINS))
             .select("doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("kept")))
 
 
