@@ -195,6 +195,15 @@ def test_languages_on_held_out_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = languages.train(docs.where("doc_id % 5 != 0"))
     got = {x.doc_id: x for x in languages.identify(docs, *model).collect()}
+def test_personal_data_in_disguise(spark):
+    rng = random.Random(10)  # all addresses and numbers are made up
+    texts = [(f"write to jan{i} (at) example (dot) com now", f"call +1 222 555-{rng.randrange(1000, 9999)} now",
+              f"order {rng.randrange(10**7, 10**8)} is ready")[i % 3] for i in range(600)]
+    got = {x.doc_id: x.spans for x in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert all([x.kind for x in got[i]] == [["email"], ["phone"], []][i % 3] for i in got)
+    assert (got[0][0].start, got[0][0].end) == (9, 36)
+
+
     assert got[900].lang_pred == got[901].lang_pred == "und"
     assert all(got[i].lang_pred == x for i, _, x in rows[:200]) and 0 <= got[0].score <= 1
     assert {x.lang_pred for x in languages.identify(docs, *languages.train(docs.limit(0))).collect()} == {"und"}
