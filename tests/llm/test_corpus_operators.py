@@ -216,6 +216,16 @@ def test_packing_round_trip(spark):
     rows = placed.collect()
     assert sum(map(len, sequences.values())) == sum(x.length for x in rows) and max(map(len, sequences.values())) <= 64
     for x in rows:
+@pytest.mark.parametrize("data", [
+    "\ufeffpassword=Abcdefgh12345678".encode(), b"\x1b[32mok\x1b[0m password=Abcdefgh12345678\0",
+    "password=Abcdefgh12345678".encode("utf-16"), "password=Abcdefgh12345678".encode("utf-16-be"),
+    "é password=Abcdefgh12345678".encode("latin-1")])
+def test_secrets_in_layers_with_other_characters(data):  # the credentials are made up
+    for packed in (data, gzip.compress(data), zlib.compress(data)):
+        hidden = base64.b64encode(packed).decode()
+        assert ("assign", 2, 2 + len(hidden)) in secrets.find_spans(f"a {hidden} end")[1]
+
+
         ids = np.array(sequences[x.sequence_id][x.offset:x.offset + x.length], "<u4")
         assert zlib.crc32(ids.tobytes()) == x.ids_crc32
     assert len(sequences) <= 1.1 * sum(x.length for x in rows) / 64 + 1

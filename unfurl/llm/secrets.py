@@ -29,6 +29,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 Span = tuple[str, int, int]
 
@@ -63,23 +64,29 @@ class Layer:
                 high[0] + end - self.begins[last] if high[2] else high[1])
 
 
-def _readable(data: bytes) -> str | None:
-    """Decoded bytes as text, after unpacking gzip or zlib data; None if they are no text."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What gzip or zlib data in these bytes holds."""
+    for match in _PACKED.finditer(data):
         try:
-            data = zlib.decompressobj(47).decompress(data)
+            yield zlib.decompressobj(47).decompress(data[match.start():])
         except zlib.error:
-            pass
+            continue
+
+
+def _readings(data: bytes) -> list[str]:
+    """Bytes as text: UTF-8 or else Latin-1, which keeps all plain letters, and also UTF-16 if they hold NULs."""
     try:
-        text = data.decode("utf-8")
+        texts = [data.decode("utf-8")]
     except UnicodeDecodeError:
-        return None
-    return text if text and all(x.isprintable() or x.isspace() for x in text) else None
+        texts = [data.decode("latin-1")]
+    if b"\0" in data:
+        texts += [data.decode(x, "replace") for x in ("utf-16-le", "utf-16-be")]
+    return texts
 
 
 def _url_text(run: str) -> str:
     data = bytes.fromhex(run.replace("%", ""))
-    return _readable(data) or data.decode("utf-8", "replace")
+    return "".join(_readings(x)[0] for x in (data, *_unpacked(data)))
 
 
 def _unicode_text(run: str) -> str:
@@ -122,10 +129,10 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
     for match in _BASE64.finditer(layer.text):
         token = match[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
-            text = _readable(base64.b64decode(token + "=" * (-len(token) % 4)))
+            data = base64.b64decode(token + "=" * (-len(token) % 4))
         except binascii.Error:
             continue
-        if text:
+        for text in (text for part in (data, *_unpacked(data)) for text in _readings(part)):
             yield Layer(text, [0], [(*layer.origin(*match.span()), False)])
 
 
