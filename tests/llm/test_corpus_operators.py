@@ -226,6 +226,29 @@ def test_secrets_in_layers_with_other_characters(data):  # the credentials are m
         assert ("assign", 2, 2 + len(hidden)) in secrets.find_spans(f"a {hidden} end")[1]
 
 
+def test_secrets_in_touched_and_wrapped_base64():  # the credentials are made up
+    secret = b"password=Abcdefgh12345678"
+    for data in (secret, gzip.compress(secret), zlib.compress(secret)):
+        for front in ("/api/", "/v1/x/", "id_", "a-"):
+            hidden = front + base64.b64encode(data).decode()
+            assert ("assign", 2, 2 + len(hidden)) in secrets.find_spans(f"a {hidden} end")[1]
+    noise = random.Random(9).randbytes(200)
+    wrapped = base64.encodebytes(gzip.compress(noise + b" " + secret)).decode().strip()
+    assert ("assign", 2, 2 + len(wrapped)) in secrets.find_spans(f"a\n{wrapped}\nend")[1]
+    line = base64.b64encode(secret + b" ").decode()
+    assert secrets.find_spans(f"{line}\nNext line")[1] == [("assign", 0, len(line))]
+
+
+@pytest.mark.parametrize("data", [
+    "\ufeffpassword=Abcdefgh12345678".encode(), b"\x1b[32mok\x1b[0m password=Abcdefgh12345678\0",
+    "password=Abcdefgh12345678".encode("utf-16"), "password=Abcdefgh12345678".encode("utf-16-be"),
+    "é password=Abcdefgh12345678".encode("latin-1")])
+def test_secrets_in_layers_with_other_characters(data):  # the credentials are made up
+    for packed in (data, gzip.compress(data), zlib.compress(data)):
+        hidden = base64.b64encode(packed).decode()
+        assert ("assign", 2, 2 + len(hidden)) in secrets.find_spans(f"a {hidden} end")[1]
+
+
         ids = np.array(sequences[x.sequence_id][x.offset:x.offset + x.length], "<u4")
         assert zlib.crc32(ids.tobytes()) == x.ids_crc32
     assert len(sequences) <= 1.1 * sum(x.length for x in rows) / 64 + 1

@@ -9,12 +9,12 @@ its characters come from, so a find is reported at its place in the original tex
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)+={0,2}(?=[\x20\t\"']*(?:\r?\n|\Z))")
+_LINE = re.compile(r"\S+")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 Span = tuple[str, int, int]
@@ -121,19 +123,46 @@ def _in_place(layer: Layer, pattern: re.Pattern, decode) -> Layer:
     return Layer("".join(parts), begins, origins)
 
 
+def _base64_layers(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What a base64 token says, which may be wrapped over lines.
+
+    Letters, a path or other tokens can touch its front, so it is read from each of the four places in
+    step with which it can begin. Finds in plain text are placed at their lines.
+    """
+    token = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    origins = [(*layer.origin(*line), False) for line in lines]
+    whole = [(origins[0][0], origins[-1][1], False)]
+    before = [0, *accumulate(end - start for start, end in lines[:-1])]
+    for shift in range(4):
+        part = token[shift:]
+        part = part[:len(part) - (len(part) % 4 == 1)]  # a single letter at the end holds no byte
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        for text in _readings(data):
+            if len(text) == len(data):
+                yield Layer(text, [max(0, 3 * (x - shift) // 4) for x in before], origins)
+            elif text:
+                yield Layer(text, [0], whole)
+        for text in (text for unpacked in _unpacked(data) for text in _readings(unpacked)):
+            yield Layer(text, [0], whole)
+
+
 def _decoded(layer: Layer) -> Iterator[Layer]:
     if "%" in layer.text and _URL.search(layer.text):
         yield _in_place(layer, _URL, _url_text)
     if "\\u" in layer.text and _UNICODE.search(layer.text):
         yield _in_place(layer, _UNICODE, _unicode_text)
     for match in _BASE64.finditer(layer.text):
-        token = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(token + "=" * (-len(token) % 4))
-        except binascii.Error:
-            continue
-        for text in (text for part in (data, *_unpacked(data)) for text in _readings(part)):
-            yield Layer(text, [0], [(*layer.origin(*match.span()), False)])
+        yield from _base64_layers(layer, [match.span()])
+    for match in _WRAPPED.finditer(layer.text) if "\n" in layer.text else ():
+        lines, longest = [], 0
+        for line in _LINE.finditer(layer.text, *match.span()):
+            lines.append(line.span())
+            if len(line[0]) < longest or line.end() == match.end():  # a shorter line is a token's last one
+                if len(lines) > 1:
+                    yield from _base64_layers(layer, lines)
+                lines, longest = [], 0
+            else:
+                longest = len(line[0])
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
