@@ -155,6 +155,26 @@ def test_embedding_duplicates_match_brute_force(spark):
     assert 0.97 * 2 * len(links) <= sum(x.n_links for x in got.values()) <= 2 * len(links)
 
 
+def test_links_of_two_pieces_are_counted_between_them():
+    unit, names = np.ones((3, 1)), np.zeros((3, 1), np.int64)
+    ids, copies = np.arange(3), np.ones(3, np.int64)
+
+    def gained(pieces, two_pieces):
+        return embedding_duplicates.link_bucket(0, ids, copies, np.array(pieces), unit, names, 0.9, two_pieces)[0].tolist()
+
+    assert gained([1, 1, 1], False) == [2, 2, 2]
+    assert gained([1, 1, 1], True) == [0, 0, 0]  # counted where the piece is compared with itself
+    assert gained([0, 1, 1], True) == [2, 1, 1]
+
+
+def test_links_of_small_labels_in_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "PIECE_ROWS", 4)
+    rows = [(i, [1.0, i / 1000], i // 2) for i in range(100)]
+    got = embedding_duplicates.embedding_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {x.vec_id: x.n_links for x in got} == dict.fromkeys(range(100), 1)
+
+
 def test_top_products_match_brute_force(spark):
     rows, df = vectors(spark)
     whole = {i: np.floor(64 * np.array(v)) for i, v, _ in rows if v and None not in v and np.isfinite(v).all()}

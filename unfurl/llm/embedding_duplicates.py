@@ -90,11 +90,14 @@ def _groups_of(linked: np.ndarray) -> np.ndarray:
 
 
 def link_bucket(table: int, ids: np.ndarray, copies: np.ndarray, pieces: np.ndarray, unit: np.ndarray,
-                names: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links that each member gains in this bucket, and the smallest id of its group there."""
+                names: np.ndarray, cosine: float, two_pieces: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Links that each member gains in this bucket, and the smallest id of its group there.
+
+    Where two pieces meet, all members may still lie in one of them, since only those of one label are given.
+    """
     linked = unit @ unit.T >= cosine
     np.fill_diagonal(linked, False)
-    if pieces.min() != pieces.max():  # two pieces: each one's own pairs are counted elsewhere
+    if two_pieces:  # each one's own pairs are counted elsewhere
         linked &= pieces[:, None] != pieces[None, :]
     fresh = linked.copy()
     for earlier in range(table):
@@ -122,7 +125,8 @@ def _compare(members: DataFrame, parts: int, tables: int, projections: int, cosi
                     unit, own = _unit(matrix[run]), chosen[run]
                     gained, group = link_bucket(
                         int(at["table"][own[0]]), at["vec_id"][own], at["copies"][own], at["piece"][own], unit,
-                        _bucket_names(unit, tables, projections), cosine)
+                        _bucket_names(unit, tables, projections), cosine,
+                        bool(at["low"][own[0]] != at["high"][own[0]]))
                     found = np.stack([at["vec_id"][own], gained, group], axis=1)
                     out.append(found[(gained > 0) | (group != at["vec_id"][own])])
         found = np.concatenate(out)
