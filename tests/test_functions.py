@@ -2,7 +2,7 @@ import datetime as dt
 
 
 from unfurl.functions.dates import date_form_class, parse_day_first
-from unfurl.functions.envelope import element_texts, envelope_key, is_json, record_array_text
+from unfurl.functions.envelope import element_texts, is_json, record_array
 from unfurl.functions.money import to_cents
 from unfurl.functions.records import is_active
 
@@ -40,8 +40,8 @@ def test_active_state(spark):
 
 def _envelope(spark, body, entity="order"):
     df = spark.createDataFrame([(body, entity)], "body string, entity string")
-    key = envelope_key("body", "entity")
-    row = df.select(key.alias("k"), element_texts(record_array_text("body", key)).alias("e"),
+    found = record_array("body", "entity")
+    row = df.select(found["key"].alias("k"), element_texts(found["text"]).alias("e"),
                     is_json("body").alias("ok")).first()
     return row["k"], row["e"], row["ok"]
 

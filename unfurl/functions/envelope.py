@@ -5,10 +5,9 @@ The rule: a top-level array is the records; in an object, the first of the entit
 failing those, the first array-valued key in document order; otherwise there are no records.
 Only the top level is searched.
 
-Everything is expressed with JVM-side JSON functions: ``from_json(body, 'map<string,variant>')``
-keeps the keys in document order with typed values (for the array test) and
-``from_json(body, 'map<string,string>')`` gives each value's raw JSON text (for the records, whose
-field order must survive).
+All of it works on the body's text. A body is never turned into a variant as a whole, as a variant
+ends at 128 MiB while a body may be of any size that fits a row. JSON path results under a wildcard keep the
+quotes of strings, which is how a text that merely looks like an array is told from one.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Envelope keys tried, in this order, after the entity's own name.
 PREFERRED_ENVELOPE_KEYS = ("data", "rows", "result", "items", "list")
+# JSON as the standard has it.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
@@ -25,25 +26,21 @@ def _col(c) -> Column:
 
 
 def is_json(body) -> Column:
-    """True when the text parses as one JSON document."""
-    # Within brackets, text after the document is an error or a second element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
-    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
-
-
-def top_level_map(body) -> Column:
-    """Top-level object as ``map<string,string>`` in document order (values as raw JSON text,
-    strings unquoted); null for non-objects."""
-    return F.from_json(_col(body), "map<string,string>")
-
-
-def top_level_variants(body) -> Column:
-    """Top-level object as ``map<string,variant>`` in document order; values keep their JSON type."""
-    return F.from_json(_col(body), "map<string,variant>")
+    """True when the text is one JSON document; keys may repeat."""
+    # The body becomes the first of two elements. The second is its own checksum, so no body can hold it, and
+    # whatever ends the array early or adds an element is noticed.
+    b = _col(body)
+    pair = F.from_json(F.concat(F.lit("["), b, F.lit(',"'), F.sha1(b), F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
-def _as_array(value) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def value_text(body, key) -> Column:
+    """JSON text of a top-level value, strings in quotes; null when the key is absent."""
+    b, k = _col(body), _col(key)
+    found = F.call_function("get_json_object", F.concat(F.lit("["), b, F.lit("]")),
+                            F.concat(F.lit("$[*]['"), k, F.lit("']")))
+    # A path cannot name these keys. Their strings come without quotes.
+    return F.when(k.rlike("['?]"), F.try_element_at(F.from_json(b, "map<string,string>"), k)).otherwise(found)
 
 
 def is_array_body(body) -> Column:
@@ -51,57 +48,47 @@ def is_array_body(body) -> Column:
     return _col(body).rlike(r"^\s*\[")
 
 
-def envelope_key(body, entity, variants=None) -> Column:
-    """Name of the key holding the records, ``'array'`` for a bare array body, null if none.
-
-    Value types are tested on the variant map (``variants``, computed from the body when not
-    given), so a string that merely looks like an array (``"[1,2]"``) is never taken for one; the
-    map keeps document order for the fallback rule.
-    """
+def record_array(body, entity) -> Column:
+    """The record array as ``struct<key, text>``: its key (``array`` for a bare array body) and its JSON text;
+    null if there is none."""
     b = _col(body)
-    m = top_level_variants(b) if variants is None else _col(variants)
-    candidates = F.array(_col(entity).cast("string"), *[F.lit(k) for k in PREFERRED_ENVELOPE_KEYS])
-
-    def holds_array(k):
-        return _as_array(F.try_element_at(m, k)).isNotNull()
+    keys = F.json_object_keys(b)
+    preferred = F.array(_col(entity).cast("string"), *[F.lit(k) for k in PREFERRED_ENVELOPE_KEYS])
 
-    preferred = F.try_element_at(F.filter(candidates, holds_array), F.lit(1))
-    first_array = F.try_element_at(F.filter(F.map_keys(m), holds_array), F.lit(1))
-    return F.when(is_array_body(b), F.lit("array")).otherwise(F.coalesce(preferred, first_array))
+    def first_array(candidates: Column) -> Column:
+        values = F.transform(candidates, lambda k: F.struct(k.alias("key"), value_text(b, k).alias("text")))
+        return F.try_element_at(F.filter(values, lambda x: x["text"].startswith("[")), F.lit(1))
 
+    whole = F.struct(F.lit("array").alias("key"), F.get_json_object(b, "$").alias("text"))
+    return F.when(is_array_body(b), whole).otherwise(
+        F.coalesce(first_array(F.array_intersect(preferred, keys)), first_array(keys)))
 
-def record_array_text(body, key) -> Column:
-    """JSON text of the record array chosen by ``envelope_key``; null when there is none."""
-    b = _col(body)
-    k = _col(key)
-    return F.when(k == F.lit("array"), b).otherwise(F.try_element_at(top_level_map(b), k))
 
-
-def record_array_variants(body, key, variants=None) -> Column:
-    """The chosen record array as ``array<variant>`` (element types kept)."""
-    b = _col(body)
-    k = _col(key)
-    m = top_level_variants(b) if variants is None else _col(variants)
-    return F.when(k == F.lit("array"), F.from_json(b, "array<variant>")).otherwise(
-        _as_array(F.try_element_at(m, k)))
+def split_array(array_text) -> Column:
+    """Elements of a JSON array as text; strings lose their quotes."""
+    return F.from_json(_col(array_text), "array<string>")
 
 
-def element_texts(array_text, array_variants=None) -> Column:
+def element_texts(array_text, raw=None) -> Column:
     """Elements of a JSON array as compact JSON text in document field order.
 
-    Objects and arrays keep their field order (raw text); scalars are written as JSON (strings
-    quoted, JSON null as ``null``), which ``from_json(..., 'array<string>')`` alone would not do.
+    Objects and arrays keep their field order; scalars are written as JSON (strings quoted, JSON null as
+    ``null``). ``raw`` is the result of ``split_array`` where the caller has it. If the elements all
+    look like objects and fill the text, none was a string, and they are returned as they are. Otherwise every element's
+    type decides.
     """
     a = _col(array_text)
-    raw = F.from_json(a, "array<string>")
-    parsed = F.from_json(a, "array<variant>") if array_variants is None else array_variants
+    raw = split_array(a) if raw is None else _col(raw)
+    filled = F.aggregate(raw, F.lit(1).cast("long"), lambda n, x: n + 1 + F.length(x))
+    objects = F.forall(raw, lambda x: x.startswith("{")) & (filled == F.length(a))
 
-    def pick(text, value):
+    def pick(text: Column, value: Column) -> Column:
         as_json = F.to_json(value)
-        first = F.substring(as_json, 1, 1)
-        return F.when(first.isin("{", "["), text).otherwise(F.coalesce(as_json, F.lit("null")))
+        return F.when(F.substring(as_json, 1, 1).isin("{", "["), text).otherwise(F.coalesce(as_json, F.lit("null")))
 
-    return F.zip_with(raw, parsed, pick)
+    # An element that repeats a key has no variant; then the texts have to do.
+    typed = F.coalesce(F.zip_with(raw, F.from_json(a, "array<variant>"), pick), raw)
+    return F.when(F.coalesce(objects, F.lit(False)), raw).otherwise(typed)
 
 
 def canonical_json(text) -> Column:

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.functions.envelope import (element_texts, envelope_key, record_array_text, record_array_variants,
-                                       top_level_variants)
+from unfurl.functions.envelope import element_texts, record_array, split_array
 
 
 def with_envelope(df: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
     """Add ``envelope`` (the chosen key, ``array`` or null) and ``n_records`` (its length)."""
-    out = (df.withColumn("_variants", top_level_variants(body))
-           .withColumn("envelope", envelope_key(body, entity, "_variants")))
-    n = F.size(record_array_variants(body, "envelope", "_variants"))
-    return out.withColumn("n_records", F.when(n >= 0, n)).drop("_variants")
+    out = df.withColumn("_found", record_array(body, entity))
+    return out.withColumns({"envelope": F.col("_found.key"), "n_records": F.json_array_length("_found.text")}).drop("_found")
 
 
 def unwrap_records(df: DataFrame, body: str = "body", entity: str = "entity",
@@ -22,17 +19,12 @@ def unwrap_records(df: DataFrame, body: str = "body", entity: str = "entity",
     """One row per element of each body's record array, with ``pos`` (0-based) and ``record``.
 
     ``record`` is compact JSON text in the document's field order; ``record_kind`` is the element's
-    JSON type. Bodies without records give no rows. The body's top-level object is parsed once
-    into a variant map that serves both the envelope rule and the element types. The explode is a
-    narrow ``Generate``; a single huge body is still one task, so ``rebalance`` (a partition count)
-    spreads the records over that many partitions for the steps that follow.
+    JSON type. Bodies without records give no rows. The explode is a narrow ``Generate``; a single huge body is
+    still one task, so ``rebalance`` spreads the records over more partitions for the steps that follow.
     """
-    keyed = (df.withColumn("_variants", top_level_variants(body))
-             .withColumn("_envelope", envelope_key(body, entity, "_variants")))
-    elems = element_texts(record_array_text(body, "_envelope"),
-                          record_array_variants(body, "_envelope", "_variants"))
-    out = keyed.select(*[c for c in df.columns if keep_body or c != body],
-                       F.posexplode(elems).alias("pos", "record"))
+    split = df.withColumn("_array", record_array(body, entity)["text"]).withColumn("_raw", split_array("_array"))
+    out = split.select(*[c for c in df.columns if keep_body or c != body],
+                       F.posexplode(element_texts("_array", "_raw")).alias("pos", "record"))
     first = F.substring("record", 1, 1)
     kind = (F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array"))
             .when(first == '"', F.lit("string")).when(F.col("record") == "null", F.lit("null"))

@@ -2,9 +2,8 @@
 
 Shared steps: a response is *good* when it is HTTP 200 with a body that parses as JSON; the
 *answer* of a requested slot ``(filial_id, run_date, entity, window_no)`` is its latest good
-response; an answer's *records* are the elements of the array its envelope holds. Response-level
-statistics project the few small columns they need (validity is computed map-side), so the
-shuffle never carries bodies.
+response; an answer's *records* are the elements of the array its envelope holds. Bodies are tested and
+counted where they are read, and answers are chosen from small columns, so no shuffle carries a body.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from unfurl.functions.dates import DMY_PATTERN, date_form_class, parse_day_first
 from unfurl.operators import answers as ans
 from unfurl.operators.envelope import unwrap_records, with_envelope
+from unfurl.operators.late import ADDRESS, addressed, read_chosen, without_copies
 from unfurl.sources import landing
 
 SLOT = list(ans.SLOT)
@@ -23,11 +23,11 @@ RECORD_COLS = ["response_id", "entity", "filial_id", "run_date", "window_no", "p
 
 # ---------------------------------------------------------------- shared steps
 
-def answers(spark: SparkSession, root: str, entity: str | None = None, dated: bool | None = None,
-            run_date=None) -> DataFrame:
-    """Answers of the requested slots, optionally for one entity, dated/snapshot slots or one
-    run; these filters reach the Parquet scan."""
-    df = landing.api_responses(spark, root, distinct=False)
+def slot_responses(spark: SparkSession, root: str, entity: str | None = None, dated: bool | None = None,
+                   run_date=None, table: str = "api_responses") -> DataFrame:
+    """Landed responses with their address, optionally of one entity, of dated or snapshot slots or of one run;
+    these filters reach the Parquet scan."""
+    df = landing.read_table(spark, root, table)
     if entity is not None:
         df = df.filter(F.col("entity") == entity)
     if dated is True:
@@ -36,13 +36,25 @@ def answers(spark: SparkSession, root: str, entity: str | None = None, dated: bo
         df = df.filter(F.col("window_no").isNull())
     if run_date is not None:
         df = df.filter(F.col("run_date") == F.lit(run_date))
-    return ans.pick_answers(df)
+    return addressed(df)
+
+
+def answers(spark: SparkSession, root: str, entity: str | None = None, dated: bool | None = None,
+            run_date=None, table: str = "api_responses") -> DataFrame:
+    """Answers of the requested slots, with their bodies; takes the filters of ``slot_responses``."""
+    landed = slot_responses(spark, root, entity, dated, run_date, table)
+    return read_chosen(landed, ans.pick_answers(landed).select(*ADDRESS))
+
+
+def distinct_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response once, with its body."""
+    return without_copies(slot_responses(spark, root), "response_id")
 
 
 def answer_records(spark: SparkSession, root: str, entity: str | None = None, dated: bool | None = None,
-                   run_date=None, objects_only: bool = True) -> DataFrame:
+                   run_date=None, objects_only: bool = True, table: str = "api_responses") -> DataFrame:
     """Records of the answers: one row per element with ``pos`` and ``record`` JSON text."""
-    recs = unwrap_records(answers(spark, root, entity, dated, run_date))
+    recs = unwrap_records(answers(spark, root, entity, dated, run_date, table))
     if objects_only:
         recs = recs.filter(F.col("record_kind") == "object")
     return recs
@@ -64,8 +76,9 @@ def slot_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def land_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct response: ``failed``, ``malformed``, ``no_array``, ``empty`` or ``ok`` and the
-    number of records its envelope yields."""
-    df = with_envelope(ans.with_outcome(landing.api_responses(spark, root)))
+    number of records its envelope yields; without the bodies."""
+    df = with_envelope(ans.with_outcome(landing.api_responses(spark, root, distinct=False)))
+    df = df.drop("body").dropDuplicates(list(landing.RESPONSE_KEY))
     outcome = (F.when(F.col("failure").isin("timeout", "http_error"), F.lit("failed"))
                .when(F.col("failure") == "malformed", F.lit("malformed"))
                .when(F.col("envelope").isNull(), F.lit("no_array"))
@@ -81,8 +94,7 @@ def land_responses(spark: SparkSession, root: str, out_dir: str | None = None) -
     from unfurl.sinks.tables import read_current, replace_table
     base = out_dir or scratch_dir(spark, "landed")
     classified = land_response_outcomes(spark, root).checkpoint(eager=True)
-    records = unwrap_records(classified.filter(F.col("outcome") == "ok")).select(*RECORD_COLS)
-    replace_table(records, f"{base}/records")
+    replace_table(unwrap_landed_records(spark, root), f"{base}/records")
     bad = classified.filter(F.col("outcome").isin("failed", "malformed"))
     replace_table(bad.select("response_id", *SLOT, "http_status", "error",
                              F.coalesce("failure", F.lit("malformed")).alias("reason")), f"{base}/quarantine")
@@ -96,7 +108,8 @@ def land_responses(spark: SparkSession, root: str, out_dir: str | None = None) -
 def bad_responses(spark: SparkSession, root: str) -> DataFrame:
     """Failed or unreadable responses with the reason, and whether a later good response of the
     same slot recovered the window."""
-    df = ans.with_outcome(landing.api_responses(spark, root))
+    df = ans.with_outcome(landing.api_responses(spark, root, distinct=False)).drop("body")
+    df = df.dropDuplicates(list(landing.RESPONSE_KEY))
     good_last = (df.filter(F.col("good")).groupBy(*SLOT)
                  .agg(F.max("requested_at").alias("_last_good")))
     bad = df.filter(~F.col("good"))
@@ -148,7 +161,8 @@ def retry_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def envelope_census(spark: SparkSession, root: str) -> DataFrame:
     """Which envelope each entity's good responses use, with response and record counts."""
-    df = with_envelope(ans.with_outcome(landing.api_responses(spark, root)).filter(F.col("good")))
+    df = with_envelope(ans.with_outcome(landing.api_responses(spark, root, distinct=False)).filter(F.col("good")))
+    df = df.select("response_id", "entity", "envelope", "n_records").dropDuplicates(list(landing.RESPONSE_KEY))
     return (df.groupBy("entity", F.coalesce("envelope", F.lit("none")).alias("envelope"))
             .agg(F.count(F.lit(1)).alias("n_responses"),
                  F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records")))
@@ -175,7 +189,8 @@ def entity_volume_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Records delivered per entity, branch, run and window; unanswered slots show null."""
     resp = ans.with_outcome(landing.api_responses(spark, root, distinct=False))
     slots = resp.select(*SLOT).distinct()
-    answered = with_envelope(ans.pick_answers(resp)).select(
+    counted = with_envelope(resp.filter(F.col("good"))).drop("body")
+    answered = ans.pick_answers(counted).select(
         *SLOT, F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"))
     cond = [slots[c].eqNullSafe(answered[c]) for c in SLOT]
     api = slots.join(answered, cond, "left").select(*[slots[c] for c in SLOT], answered["n_records"])
@@ -206,27 +221,30 @@ def request_plan(spark: SparkSession, root: str, start: str = "2023-01-01", end:
 
 def unwrap_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of every distinct good response, whatever its envelope."""
-    good = ans.with_outcome(landing.api_responses(spark, root)).filter(F.col("good"))
+    good = ans.with_outcome(distinct_responses(spark, root)).filter(F.col("good"))
     return unwrap_records(good).select(*RECORD_COLS)
 
 
 def snapshot_records_latest(spark: SparkSession, root: str) -> DataFrame:
     """Records of each snapshot entity's latest answered run, per branch."""
-    snap = answers(spark, root, dated=False)
-    w = Window.partitionBy("filial_id", "entity").orderBy(F.col("run_date").desc())
-    latest = snap.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-    return unwrap_records(latest).select("filial_id", "entity", "run_date", "pos", "record")
+    from unfurl.operators.dedup import last_per_key
+    landed = slot_responses(spark, root, dated=False)
+    latest = last_per_key(ans.pick_answers(landed).select("filial_id", "entity", "run_date", *ADDRESS),
+                          ["filial_id", "entity"], ["run_date"])
+    return unwrap_records(read_chosen(landed, latest)).select("filial_id", "entity", "run_date", "pos", "record")
 
 
 def windowed_records_skip_failed(spark: SparkSession, root: str) -> DataFrame:
     """Records of every dated answer with ``seq``, the record's rank within its branch, entity and
     run. ``seq`` is the record's position plus the sizes of the earlier windows' answers, so no
     sort over the records themselves is needed."""
-    ansd = with_envelope(answers(spark, root, dated=True))
+    landed = slot_responses(spark, root, dated=True)
+    counted = with_envelope(ans.with_outcome(landed).filter(F.col("good")))
+    ansd = ans.pick_answers(counted.select(*SLOT, "requested_at", "response_id", "good", "n_records", *ADDRESS))
     w = (Window.partitionBy("filial_id", "entity", "run_date").orderBy("window_no")
          .rowsBetween(Window.unboundedPreceding, -1))
     ansd = ansd.withColumn("_offset", F.coalesce(F.sum(F.coalesce("n_records", F.lit(0))).over(w), F.lit(0)))
-    recs = unwrap_records(ansd)
+    recs = unwrap_records(read_chosen(landed, ansd.select("_offset", *ADDRESS)))
     return recs.select("filial_id", "entity", "run_date", "window_no", "pos",
                        (F.col("_offset") + F.col("pos") + 1).cast("bigint").alias("seq"), "record")
 
