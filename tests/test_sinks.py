@@ -51,9 +51,7 @@ def test_merge_one_run_at_a_time_equals_all_at_once(spark, sf001, scratch):
         orders.merge_order_runs(spark, f"{scratch}/each", docs.filter(F.col("run_date") == run))
     assert not orders.merge_order_runs(spark, f"{scratch}/each", docs.filter(F.col("run_date") == runs[0]))
     assert not orders.merge_order_runs(spark, f"{scratch}/all", docs)
-    from unfurl.sinks.merge import read_merged
-    a = read_merged(spark, f"{scratch}/all", "deal_id", orders.HISTORY_PAYLOAD)
-    b = read_merged(spark, f"{scratch}/each", "deal_id", orders.HISTORY_PAYLOAD)
+    a, b = (orders.read_order_history(spark, f"{scratch}/{x}") for x in ("all", "each"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -163,9 +161,8 @@ def test_row_counts_per_landing_folder(spark, data_root):
 
 
 def test_run_totals(spark):
-    report = spark.createDataFrame(
-        [("a", "ok", "a", 3, 5, 4, 3, None), ("a", "ok", "a_x", 2, 5, 4, 3, None),
-         ("b", "empty", None, None, 0, None, None, None), ("c", "failed", None, None, None, None, None, "boom")],
-        sync.REPORT_SCHEMA)
+    rows = [("a", "ok", "a", 3, 5, 4, 3, None), ("a", "ok", "a_x", 2, 5, 4, 3, None),
+            ("b", "empty", None, None, 0, None, None, None), ("c", "failed", None, None, None, None, None, "boom")]
+    report = spark.createDataFrame([(*x, 0, 1.0, None, "s") for x in rows], sync.REPORT_SCHEMA)
     got = {r.status: (r.entities, r.tables, r.rows_written) for r in sync.run_totals(report).collect()}
     assert got == {"ok": (1, 2, 5), "empty": (1, 0, 0), "failed": (1, 0, 0)}

@@ -401,21 +401,30 @@ HISTORY_PAYLOAD = ["filial_id", "state", "deal_date", "person_id", "total_amount
 
 
 def merge_order_runs(spark: SparkSession, table_path: str, batch: DataFrame) -> bool:
-    """Upsert landed order rows into the current-orders table keyed by ``deal_id``; runs already
-    merged are skipped, so applying a run twice changes nothing."""
-    from unfurl.sinks.merge import merge_upsert
-    return merge_upsert(spark, table_path, batch, "deal_id", HISTORY_PAYLOAD,
-                        slot=list(landing.ORDER_DOC_SLOT), tag_column="run_date")
+    """Upsert landed order rows into the current-orders table keyed by ``deal_id``; rows that have been merged
+    before change nothing, and late rows of a merged run are taken in. False if there was nothing new."""
+    from unfurl.sinks.buckets import merge_rows, neighbour_bucket
+    rows = batch.select("deal_id", F.struct(*HISTORY_PAYLOAD).alias("current"),
+                        F.struct(*common.VERSION).alias("version"),
+                        F.array(F.struct(*common.VERSION, "filial_id")).alias("seen"))
+    return merge_rows(table_path, rows, ["deal_id"], neighbour_bucket(key="deal_id"))
+
+
+def read_order_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-orders table: the newest version of every order, its first and last run and its landings."""
+    from unfurl.sinks.buckets import read_rows
+    return read_rows(spark, table_path).select(
+        "deal_id", "current.*", F.col("version.run_date").alias("last_run_date"),
+        F.array_min("seen")["run_date"].alias("first_run_date"), F.size("seen").cast("bigint").alias("n_landings"))
 
 
 def merge_order_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Upsert every landed run into one current-orders table (newest landing wins, nothing is
     deleted), then apply the latest run again to show the merge is idempotent."""
     from unfurl.session import scratch_dir
-    from unfurl.sinks.merge import read_merged
     path = table_path or scratch_dir(spark, "current_orders")
     docs = landing.order_docs(spark, root, distinct=False)
     merge_order_runs(spark, path, docs)
     latest = docs.agg(F.max("run_date")).first()[0]
     merge_order_runs(spark, path, docs.filter(F.col("run_date") == F.lit(latest)))
-    return read_merged(spark, path, "deal_id", HISTORY_PAYLOAD)
+    return read_order_history(spark, path)

@@ -60,8 +60,8 @@ def answer_records(spark: SparkSession, root: str, entity: str | None = None, da
     return recs
 
 
-def latest_response_run(spark: SparkSession, root: str):
-    return landing.api_responses(spark, root, distinct=False).agg(F.max("run_date")).first()[0]
+def latest_response_run(spark: SparkSession, root: str, table: str = "api_responses"):
+    return landing.read_table(spark, root, table).agg(F.max("run_date")).first()[0]
 
 
 def slot_requests(spark: SparkSession, root: str) -> DataFrame:

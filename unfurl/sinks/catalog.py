@@ -1,4 +1,4 @@
-"""Catalog walk: register stored tables and list them with their row counts."""
+"""Catalog walk: register tables or find the stored ones, and list them with their row counts."""
 
 from __future__ import annotations
 
@@ -45,3 +45,12 @@ def catalog_row_counts(spark: SparkSession, database: str, cap: int = SPREADSHEE
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("over_cap", F.col("row_count") > F.lit(cap))
+
+
+def stored_tables(spark: SparkSession, warehouse: str) -> list[str]:
+    """Names of the stored tables in a folder: those whose pointer names a current version. Nothing else is opened, so a
+    damaged table is listed too."""
+    from unfurl.sinks.tables import _fs, table_exists
+    fs, root = _fs(spark, warehouse)
+    folders = sorted(x.getPath().getName() for x in fs.listStatus(root) if x.isDirectory()) if fs.exists(root) else []
+    return [x for x in folders if not x.startswith("_") and table_exists(spark, f"{warehouse.rstrip('/')}/{x}")]
