@@ -243,11 +243,11 @@ def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     make = {"en": "the and of with", "fr": "le est une dans"}
     rows = [(i, " ".join(rng.choices(make[x].split(), k=20)), x) for i in range(200) for x in [("en", "fr")[i % 2]]]
-    rows += [(900, None, "en"), (901, "123 !", "fr"), (902, "the", None)]
+    rows += [(900, None, "en"), (901, "123 !", "fr"), (902, "the", None), (903, "½ ² Ⅷ", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = languages.train(docs.where("doc_id % 5 != 0"))
     got = {x.doc_id: x for x in languages.identify(docs, *model).collect()}
-    assert got[900].lang_pred == got[901].lang_pred == "und"
+    assert got[900].lang_pred == got[901].lang_pred == got[903].lang_pred == "und"
     assert all(got[i].lang_pred == x for i, _, x in rows[:200]) and 0 <= got[0].score <= 1
     assert {x.lang_pred for x in languages.identify(docs, *languages.train(docs.limit(0))).collect()} == {"und"}
 

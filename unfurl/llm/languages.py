@@ -7,7 +7,6 @@ to the tasks, which sum the rows that a text's n-grams name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ PIECE = 1 << 18  # characters handled at a time
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -79,7 +77,7 @@ def identify(docs: DataFrame, languages: list[str], matrix: np.ndarray) -> DataF
             names, scores = [], []
             for text in batch.column("text"):
                 text = text.as_py()
-                if not languages or not text or not _LETTER.search(text):
+                if not languages or not text or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
