@@ -428,3 +428,20 @@ def merge_order_history(spark: SparkSession, root: str, table_path: str | None =
     latest = docs.agg(F.max("run_date")).first()[0]
     merge_order_runs(spark, path, docs.filter(F.col("run_date") == F.lit(latest)))
     return read_order_history(spark, path)
+
+
+def detect_deleted_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders that the branch's latest run did not return, and why: ``deleted`` at the source, ``not_asked``
+    for by the run's two windows, or their window stayed ``unanswered``. The others are ``returned``."""
+    from unfurl.operators.joins import join_small
+    docs = landing.order_docs(spark, root, distinct=False)
+    runs = docs.groupBy("filial_id", "run_date").agg(*[F.max(F.col("window_no") == i).alias(f"answered_{i}") for i in (1, 2)])
+    latest = runs.groupBy("filial_id").agg(F.max_by(F.struct("run_date", "answered_1", "answered_2"), "run_date").alias("run"))
+    current = common.current_orders(spark, root).select(
+        "deal_id", "filial_id", F.col("run_date").alias("last_run_date"), parse_day_first("deal_date").cast("date").alias("day"))
+    joined = join_small(current, latest, ["filial_id"], "left", null_safe=True)
+    age = F.datediff("run.run_date", "day")
+    answered = F.when(age == 0, F.col("run.answered_2")).when(age.between(1, 30), F.col("run.answered_1"))
+    status = (F.when(F.col("last_run_date") == F.col("run.run_date"), F.lit("returned"))
+              .when(answered.isNull(), F.lit("not_asked")).when(~answered, F.lit("unanswered")).otherwise(F.lit("deleted")))
+    return joined.select("deal_id", "filial_id", "last_run_date", status.alias("status"))
