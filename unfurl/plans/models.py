@@ -8,6 +8,8 @@ branch for the week after the latest run from weekday means of the last complete
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.dates import parse_day_first
 from unfurl.plans import common
+from unfurl.session import scratch_dir
+from unfurl.sinks.tables import read_current, replace_table
+from unfurl.sources import landing
 
 CATEGORICAL = ["first_state", "currency_code", "price_type", "filial"]
 NUMERIC = ["n_lines", "log_total", "has_manager", "has_note", "has_delivery", "lag_days", "weekday"]
@@ -115,3 +120,64 @@ def order_volume_forecast(spark: SparkSession, root: str, horizon: int = 7) -> D
             .select("filial_id", "forecast_date", "weekday",
                     F.coalesce("expected_orders", F.lit(0.0)).alias("expected_orders"),
                     F.coalesce("n_weeks", F.lit(0)).cast("bigint").alias("n_weeks")))
+
+
+def _scored_apart(settled: DataFrame, fold: int, folds: int) -> DataFrame:
+    """Scores of one fold's orders by a model of the other folds; their share of cancelled ones if that is all or none."""
+    mine = F.pmod(F.xxhash64("deal_id"), F.lit(folds)) == fold
+    others = settled.where(~mine)
+    share = others.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return settled.where(mine).select("deal_id", "label", F.lit(0.5 if share is None else share).alias("p_cancel"))
+    scored = fit_cancel_model(others).transform(settled.where(mine))
+    return scored.select("deal_id", "label", F.get(vector_to_array("probability"), 1).alias("p_cancel"))
+
+
+def cancel_risk_check(spark: SparkSession, root: str, out_dir: str | None = None, folds: int = 5) -> DataFrame:
+    """Score every settled order by a model that has not seen it, and measure how well the scores rank.
+
+    The orders fall into ``folds`` by a hash of their id; each fold is scored by a model of the others. Both the
+    scores and the measure (the share of pairs of a cancelled and another order that are ranked rightly, table ``measure``)
+    are stored; the scores are returned.
+    """
+    out = out_dir or scratch_dir(spark, "cancel-risk")
+    settled = cancel_features(spark, root).where(F.upper("current_state").isin("A", "C")).checkpoint(eager=True)
+    scores = reduce(DataFrame.unionByName, [_scored_apart(settled, i, folds) for i in range(folds)])
+    replace_table(scores, f"{out}/scores")
+    scores = read_current(spark, f"{out}/scores")
+    both = scores.agg(F.count_distinct("label")).first()[0] == 2
+    measure = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_cancel", numBins=0).evaluate(scores) if both else None
+    replace_table(spark.createDataFrame([(measure, scores.count())], "ranked_rightly double, orders bigint"), f"{out}/measure")
+    return scores.select("deal_id", (F.col("label") == 1).alias("cancelled"), "p_cancel")
+
+
+def forecast_check(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Forecast the last ``days`` days up to the latest run from the orders dated before them, next to what came.
+
+    ``expected_orders`` is the branch's mean on the same weekday, ``mean_orders`` its mean on all days; days without
+    orders count as none. A weekday that the history does not have gets the mean of all days.
+    """
+    current = common.current_orders(spark, root).select(
+        "filial_id", "run_date", parse_day_first("deal_date").cast("date").alias("order_day"))
+    last = common.latest_run_date(landing.order_docs(spark, root, distinct=False))
+    if last is None:
+        return spark.createDataFrame([], "filial_id bigint, order_day date, actual_orders bigint, mean_orders double, "
+                                         "expected_orders double")
+    counts = current.where("order_day is not null").groupBy("filial_id", "order_day").agg(F.count("*").alias("n"))
+    begin = F.date_sub(F.lit(last), days - 1)
+    before = counts.where(F.col("order_day") < begin)
+    # The calendar of a branch is a row per weekday, so nothing grows with the length of its history.
+    weekday = F.dayofweek("order_day")
+    seen = before.groupBy("filial_id").agg(F.min("order_day").alias("first_day"), F.sum("n").alias("total"),
+                                           *[F.sum(F.when(weekday == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(1, 8)])
+    length = F.datediff(begin, "first_day")
+    held_out = seen.select("*", length.alias("length"), F.explode(F.sequence(begin, F.lit(last))).alias("order_day"))
+    # How often the weekday occurs from the first day to the day before the forecast.
+    back = F.pmod(F.datediff(F.date_sub(begin, 1), "order_day"), F.lit(7))
+    times = F.floor((F.col("length") - 1 - back) / 7) + 1
+    same = F.element_at(F.array(*[F.col(f"n{i}") for i in range(1, 8)]), weekday)
+    mean = F.col("total") / F.col("length")
+    forecast = held_out.select("filial_id", "order_day", mean.alias("mean_orders"),
+                               F.when(times > 0, same / times).otherwise(mean).alias("expected_orders"))
+    return forecast.join(counts, ["filial_id", "order_day"], "left").select(
+        "filial_id", "order_day", F.coalesce("n", F.lit(0)).cast("bigint").alias("actual_orders"), "mean_orders", "expected_orders")
