@@ -4,11 +4,15 @@ Each text starts a worklist of layers. A layer is scanned, then decoded: URL esc
 escapes in place, base64 tokens each on their own, compressed data unpacked. What comes out is a new
 layer, until nothing new comes out; a layer seen before is not handled again. Every layer knows where
 its characters come from, so a find is reported at its place in the original text.
+
+Escapes of escapes (``%252541``) are undone in one step. Compressed data of any size is unpacked and
+scanned in overlapping pieces, each a layer of its own.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -26,13 +30,18 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+_URL_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+_URL = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_UNICODE_UNIT = re.compile(r"\\u(?:005[Cc]u)*([0-9A-Fa-f]{4})")
+_UNICODE = re.compile(r"(?:\\u(?:005[Cc]u)*[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)+={0,2}(?=[\x20\t\"']*(?:\r?\n|\Z))")
 _LINE = re.compile(r"\S+")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
+PIECE_BYTES = 4 << 20  # of unpacked data scanned together
+OVERLAP = 1 << 16  # bytes that a piece shares with the one before
+
 Span = tuple[str, int, int]
 
 
@@ -67,10 +76,14 @@ class Layer:
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
-    """What gzip or zlib data in these bytes holds."""
+    """What gzip or zlib data in these bytes holds, in overlapping pieces; damaged data up to the damage."""
     for match in _PACKED.finditer(data):
+        unpack, packed, piece = zlib.decompressobj(47), data[match.start():], b""
         try:
-            yield zlib.decompressobj(47).decompress(data[match.start():])
+            while new := unpack.decompress(packed, PIECE_BYTES):
+                piece = piece[-OVERLAP:] + new
+                yield piece
+                packed = unpack.unconsumed_tail
         except zlib.error:
             continue
 
@@ -86,13 +99,16 @@ def _readings(data: bytes) -> list[str]:
     return texts
 
 
+def _url_bytes(run: str) -> bytes:
+    return bytes.fromhex("".join(_URL_BYTE.findall(run)))
+
+
 def _url_text(run: str) -> str:
-    data = bytes.fromhex(run.replace("%", ""))
-    return "".join(_readings(x)[0] for x in (data, *_unpacked(data)))
+    return _readings(_url_bytes(run))[0]
 
 
 def _unicode_text(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+    return bytes.fromhex("".join(_UNICODE_UNIT.findall(run))).decode("utf-16-be", "replace")
 
 
 def _in_place(layer: Layer, pattern: re.Pattern, decode) -> Layer:
@@ -149,6 +165,9 @@ def _base64_layers(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer
 def _decoded(layer: Layer) -> Iterator[Layer]:
     if "%" in layer.text and _URL.search(layer.text):
         yield _in_place(layer, _URL, _url_text)
+        for match in _URL.finditer(layer.text):
+            for text in (text for unpacked in _unpacked(_url_bytes(match[0])) for text in _readings(unpacked)):
+                yield Layer(text, [0], [(*layer.origin(*match.span()), False)])
     if "\\u" in layer.text and _UNICODE.search(layer.text):
         yield _in_place(layer, _UNICODE, _unicode_text)
     for match in _BASE64.finditer(layer.text):
@@ -171,16 +190,22 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
         return span[1], KINDS.index(span[0]), span[2]
 
     plain = scan(text)
-    spans, seen = set(plain), {(text, 0)}
-    todo = [Layer(text, [0], [(0, len(text), True)])]
+    def place(layer: Layer) -> tuple[bytes, int]:
+        """The same token elsewhere is a find of its own; the same layer at the same place is a cycle."""
+        digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        return digest, layer.origins[0][0]
+
+    whole = Layer(text, [0], [(0, len(text), True)])
+    spans, seen = set(plain), {place(whole)}
+    todo = [_decoded(whole)]  # layers are made one by one, so that few are held at a time
     while todo:
-        for layer in _decoded(todo.pop()):
-            # The same token elsewhere is a find of its own; the same layer at the same place is a cycle.
-            key = layer.text, layer.origins[0][0] if layer.origins else 0
-            if layer.text and key not in seen:
-                seen.add(key)
-                spans.update((kind, *layer.origin(start, end)) for kind, start, end in scan(layer.text))
-                todo.append(layer)
+        layer = next(todo[-1], None)
+        if layer is None:
+            todo.pop()
+        elif layer.text and (key := place(layer)) not in seen:
+            seen.add(key)
+            spans.update((kind, *layer.origin(start, end)) for kind, start, end in scan(layer.text))
+            todo.append(_decoded(layer))
     return sorted(plain, key=order), sorted(spans, key=order)
 
 
