@@ -11,11 +11,12 @@ cover all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.llm.tables import only, stored
@@ -79,12 +80,17 @@ def measure(docs: DataFrame, centres: np.ndarray) -> DataFrame:
         assign, "doc_id long, source string, lang string, topic string, tokens long")
 
 
+def _values(names: pd.Index) -> list[str | None]:
+    return [None if pd.isna(x) else x for x in names]
+
+
 def flattened_targets(cells: pd.DataFrame, power: float = FLATTENING) -> dict[str, dict[str, float]]:
     """Target shares for every margin: the present token shares to a power, made to sum to 1."""
     targets = {}
     for margin in MARGINS:
-        shares = cells.groupby(margin)["tokens"].sum() ** power
-        targets[margin] = (shares / max(shares.sum(), 1)).to_dict()
+        shares = cells.groupby(margin, dropna=False)["tokens"].sum() ** power
+        shares /= max(shares.sum(), 1)
+        targets[margin] = dict(zip(_values(shares.index), shares, strict=True))
     return targets
 
 
@@ -97,12 +103,12 @@ def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], kept: float
     """
     tokens = cells["tokens"].to_numpy(np.float64)
     chance, wanted = np.full(len(cells), kept), kept * tokens.sum()
-    codes = {x: pd.factorize(cells[x]) for x in targets}
+    codes = {x: pd.factorize(cells[x], use_na_sentinel=False) for x in targets}
     for _ in range(rounds):
         before = chance.copy()
         for margin, (code, values) in codes.items():
             now = np.bincount(code, chance * tokens, minlength=len(values))
-            goal = wanted * np.array([targets[margin].get(x, 0.0) for x in values])
+            goal = wanted * np.array([targets[margin].get(x, 0.0) for x in _values(values)])
             chance = np.minimum(chance * np.where(now > 0, goal / np.where(now > 0, now, 1), 1)[code], 1)
         if np.abs(chance - before).max(initial=0) < 1e-6:
             break
@@ -114,21 +120,22 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     """Per document its cell, its probability and whether it is part of the mix.
 
     Takes ``doc_id`` (unique), ``text``, ``source`` and ``lang``; a null source or language is a value
-    of its own. Every source and language is raked on its own; the driver holds a row for each combination
+    of its own, whose target is the one of ``None``. Every source and language is raked on its own; the driver holds a row for each combination
     of source, language and topic that occurs. The draw depends on the id only, so it can be repeated. Documents without words carry no
     tokens and are drawn like the others of their cell.
     """
     measured = stored(measure(docs, fit_topics(docs)), "measured")
-    measured = measured.withColumns({x: F.coalesce(x, F.lit("(none)")) for x in ("source", "lang")})
     cells = measured.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
     cells["probability"] = rake(cells, targets or flattened_targets(cells), kept)
     chances = docs.sparkSession.createDataFrame(
-        cells[[*MARGINS, "probability"]], "source string, lang string, topic string, probability double")
+        list(zip(*(_values(cells[x]) for x in MARGINS), cells["probability"].tolist(), strict=True)),
+        "source string, lang string, topic string, probability double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 53)) / float(1 << 53)
     if len(cells) <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
-    return (measured.join(chances, list(MARGINS))
-            .select("doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("kept")))
+    same = [measured[x].eqNullSafe(chances[x]) for x in MARGINS]
+    return (measured.join(chances, reduce(Column.__and__, same))
+            .select("doc_id", *(measured[x] for x in MARGINS), "tokens", "probability", (draw < F.col("probability")).alias("kept")))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
