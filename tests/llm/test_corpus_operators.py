@@ -130,7 +130,7 @@ def test_line_dedup_deals_out_frequent_words(spark, monkeypatch):
     docs = table(spark, [f"a b c d e f g h i {x}" for x in WORDS])
     ranks = np.full(line_dedup.CELLS, 52, np.uint8)  # as of words that occur about 400 times
     index = line_dedup._index(docs, ranks, np.zeros(0), 1000, 80).collect()
-    found = [(x.part, word) for x in index for word in np.frombuffer(x.entries, line_dedup.ENTRY)["word"].tolist()]
+    found = [(x.part, word) for x in index for word in line_dedup._unpacked(x.entries)["word"].tolist()]
     assert max(found.count(x) for x in set(found)) < 120
 
 
@@ -239,6 +239,21 @@ def test_secrets_in_touched_and_wrapped_base64():  # the credentials are made up
     assert secrets.find_spans(f"{line}\nNext line")[1] == [("assign", 0, len(line))]
 
 
+def test_secrets_under_very_many_layers():  # the credentials are made up
+    for hidden in (f"password%{'25' * 200_000}3DAbcdefgh12345678", rf"password\u{'005cu' * 100_000}003dAbcdefgh12345678"):
+        assert ("assign", 0, len(hidden)) in secrets.find_spans(hidden)[1]
+
+
+@pytest.mark.parametrize("before", [0, 95, 4000])
+def test_secrets_in_pieces_of_unpacked_data(monkeypatch, before):  # the credentials are made up
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 100)
+    monkeypatch.setattr(secrets, "OVERLAP", 40)
+    noise = " ".join(map(str, range(3000)))
+    data = zlib.compress(f"{noise[:before]} password=Abcdefgh12345678 {noise}".encode())
+    for hidden in (base64.b64encode(data).decode(), "".join(f"%{x:02x}" for x in data)):
+        assert ("assign", 2, 2 + len(hidden)) in secrets.find_spans(f"a {hidden} end")[1]
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     make = {"en": "the and of with", "fr": "le est une dans"}
@@ -285,6 +300,15 @@ def test_mix_rakes_every_source(spark):
     assert expected.loc[0, "max"] == 0 and np.allclose(expected.loc[1], 0.3 * 0.004 * got.tokens.sum())
 
 
+def test_mix_keeps_a_missing_source_apart(spark):
+    docs = table(spark, [" ".join(WORDS[:20]) for _ in range(300)])
+    docs = docs.withColumn("source", F.expr("case doc_id % 3 when 0 then '(none)' when 1 then 'a' end"))
+    got = mixing.mix_documents(docs, {"source": {"(none)": 0.2, "a": 0.3, None: 0.5}}, kept=0.4).toPandas()
+    assert len(got) == 300 and got.source.isna().sum() == 100
+    expected = (got.probability * got.tokens).groupby(got.doc_id % 3).sum() / got.tokens.sum()
+    assert np.allclose(expected, [0.4 * 0.2, 0.4 * 0.3, 0.4 * 0.5], rtol=0.02)
+
+
 def test_quality_keeps_good_documents(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(WORDS[:200] if i % 4 else ["junk", "spam", "|"], k=50)) for i in range(800)]

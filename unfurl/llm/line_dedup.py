@@ -22,7 +22,7 @@ size that counts hashed words over all lines; words that share a cell merely ran
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -45,12 +45,33 @@ CANDIDATES = 1 << 20  # pairs of entries looked at together
 LINE_BYTES = 1 << 20  # of whole texts whose lines are handled together
 PARTNERS = 4  # earlier sets that a set meets at each word in the first pass
 MORE = 16  # times as many in each further pass
+WIDE = 8  # longs of a wide sketch
 SINGLE = 6  # rank of a cell that counted one word only
 
 ENTRY = np.dtype([("word", "<u4"), ("position", "<u2"), ("size", "<i4"), ("id", "<i8"), ("sketch", "<u8"),
                   ("doc_id", "<i8"), ("line", "<i4"), ("cut", "?")])
 
 
+def _by_line_and_word(lines: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The order of words by line and then by word; ``lines`` ascends. One short key is the fast way."""
+    bits = np.uint64(int(lines[-1]).bit_length() if len(lines) and lines[-1] else 1)
+    key = lines.astype(np.uint64) << (np.uint64(64) - bits) | words >> bits
+    order = np.argsort(key)
+    key, ordered_words = key[order], words[order]
+    if ((key[1:] == key[:-1]) & (ordered_words[1:] != ordered_words[:-1])).any():  # the short key hides a difference
+        return np.lexsort((words, lines))
+    return order
+
+
+def _packed(entries: np.ndarray) -> bytes:
+    """Index entries with equal bytes of all of them side by side, so that a shuffle can compress them."""
+    return entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(ENTRY.itemsize, -1).T).view(ENTRY).ravel()
+
+
 class Lines:
     """The lines of a few texts: each one's text, number, distinct word count and words in order.
 
@@ -69,7 +90,7 @@ class Lines:
         words = hashes >> np.uint64(8)
         if ranks is not None:
             words |= ranks[(hashes & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
-        order = np.lexsort((words, unique_line))
+        order = _by_line_and_word(unique_line, words)
         words, lines = words[order], unique_line[order]
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (lines[1:] != lines[:-1])
@@ -82,14 +103,14 @@ class Lines:
         plain = mix(words & np.uint64((1 << 56) - 1))
         self.id = self._sum(plain).view(np.int64)
         self.check = self._sum(mix(plain)).view(np.int64)
-        self._plain = plain
+        self.plain = plain
 
     def _sum(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.starts) if len(self.starts) else np.zeros(0, np.uint64)
 
     def sketch(self) -> np.ndarray:
         """64 parity bits a line: two sets differ in at least as many words as their sketches in bits."""
-        bits = np.uint64(1) << (self._plain & np.uint64(63))
+        bits = np.uint64(1) << (self.plain & np.uint64(63))
         return np.bitwise_xor.reduceat(bits, self.starts) if len(self.starts) else np.zeros(0, np.uint64)
 
 
@@ -103,11 +124,11 @@ def _groups(column: pa.Array, ranks: np.ndarray | None = None) -> Iterator[tuple
         row = stop
 
 
-LINE_SCHEMA = "doc_id long, line int, size int, id long, check long, chunk int, counts binary"
+LINE_SCHEMA = "doc_id long, line int, size int, id long, check long, again boolean, chunk int, counts binary"
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per line, then this task's word counts as rows of ``CHUNK`` cells."""
+    """A row per line and whether its text had the same set before, then this task's word counts as rows of ``CHUNK`` cells."""
     counts = np.zeros(CELLS, np.uint32)
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -115,17 +136,22 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add(counts, np.bincount((lines.hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS),
                    out=counts, casting="unsafe")
             n = len(lines.sizes)
+            again = np.ones(n, bool)
+            order = np.lexsort((lines.line, lines.id, lines.text))
+            text, same = lines.text[order], lines.id[order]
+            again[order[:1]] = False
+            again[order[1:]] = (text[1:] == text[:-1]) & (same[1:] == same[:-1])
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[row + lines.text]), pa.array(lines.line, pa.int32()),
-                pa.array(lines.sizes, pa.int32()), pa.array(lines.id), pa.array(lines.check),
+                pa.array(lines.sizes, pa.int32()), pa.array(lines.id), pa.array(lines.check), pa.array(again),
                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                ["doc_id", "line", "size", "id", "check", "chunk", "counts"])
+                ["doc_id", "line", "size", "id", "check", "again", "chunk", "counts"])
     parts = counts.reshape(-1, CHUNK)
     used = np.flatnonzero(parts.any(axis=1))
-    nothing = [pa.nulls(len(used), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())]
+    nothing = [pa.nulls(len(used), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())]
     yield pa.RecordBatch.from_arrays(
         [*nothing, pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())],
-        ["doc_id", "line", "size", "id", "check", "chunk", "counts"])
+        ["doc_id", "line", "size", "id", "check", "again", "chunk", "counts"])
 
 
 def _frequency_ranks(read: DataFrame) -> np.ndarray:
@@ -154,7 +180,7 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
 def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, percent: int) -> DataFrame:
     """The prefix words of every set, packed into one array per part and megabyte of text.
 
-    ``heavy`` names very frequent sets and the one line that speaks for each.
+    ``heavy`` names very frequent sets and the one document that speaks for each.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +191,7 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
                 use = 100 * lines.sizes >= percent * (lines.sizes + 1)
                 if len(heavy):
                     at = np.minimum(np.searchsorted(heavy["id"], lines.id), len(heavy) - 1)
-                    speaks = (heavy["doc_id"][at] == ids[row + lines.text]) & (heavy["line"][at] == lines.line)
+                    speaks = heavy["doc_id"][at] == ids[row + lines.text]
                     use &= (heavy["id"][at] != lines.id) | speaks
                 prefix = np.where(use, lines.sizes + (-percent * lines.sizes // 100) + 1, 0)
                 line = np.repeat(np.arange(len(prefix)), prefix)
@@ -184,11 +210,11 @@ def _index(docs: DataFrame, ranks: np.ndarray, heavy: np.ndarray, parts: int, pe
                 entries["doc_id"], entries["line"] = ids[row + lines.text[line]], lines.line[line]
                 entries["cut"] = blocks > 1
                 part = (mix(words + mix(lines.id.view(np.uint64))[line] % blocks) % np.uint64(parts)).astype(np.int64)
-                ends = np.cumsum(np.bincount(part, minlength=parts))
-                blocks = np.split(entries[np.argsort(part, kind="stable")], ends[:-1])
-                used = [i for i in range(parts) if len(blocks[i])]
+                order = np.argsort(part, kind="stable")
+                used, starts = np.unique(part[order], return_index=True)
+                blocks = np.split(entries[order], starts[1:]) if len(used) else []
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
-                    [blocks[i].tobytes() for i in used], pa.binary())], ["part", "entries"])
+                    [_packed(x) for x in blocks], pa.binary())], ["part", "entries"])
 
     return docs.select("doc_id", "text").mapInArrow(pack, "part int, entries binary")
 
@@ -260,7 +286,7 @@ def _pair_rows(asks: np.ndarray, entries: np.ndarray, a: np.ndarray, b: np.ndarr
         unfinished, np.flatnonzero(np.diff(unfinished["word"])) + 1)
     rows = pa.table({"word": pa.array([int(x["word"][0]) for x in words], pa.int64()),
                      "part": pa.array([part] * len(words), pa.int32()),
-                     "entries": pa.array([x.tobytes() for x in words], pa.binary())})
+                     "entries": pa.array([_packed(x) for x in words], pa.binary())})
     return pa.concat_tables([pairs, pa.table({"b": np.unique(asks["id"][more])}), rows], promote_options="default")
 
 
@@ -268,7 +294,7 @@ def _first_pass(index: DataFrame, percent: int) -> DataFrame:
     """Sets meet others of their block."""
 
     def join(table: pa.Table) -> pa.Table:
-        entries = ordered(np.concatenate([np.frombuffer(x, ENTRY) for x in table.column("entries").to_pylist()]))
+        entries = ordered(np.concatenate([_unpacked(x) for x in table.column("entries").to_pylist()]))
         a, b, more = earlier_at_words(entries, entries, percent, PARTNERS)
         more |= entries["cut"]
         unfinished = entries[np.isin(entries["word"], entries["word"][more])]
@@ -282,15 +308,15 @@ def _further_pass(blocks: DataFrame, percent: int, most: int, bits: np.ndarray)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(x.as_py(), ENTRY) for x in batch.column("entries")]
-            asks = [x[marked(bits, x["id"])].tobytes() or None for x in found]
+            found = [_unpacked(x.as_py()) for x in batch.column("entries")]
+            asks = [_packed(x[marked(bits, x["id"])]) or None for x in found]
             asks = pa.RecordBatch.from_arrays([batch.column("word"), pa.array(asks, pa.binary())], ["word", "asks"])
             yield asks.filter(asks.column("asks").is_valid())
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asks, entries in zip(batch.column("asks"), batch.column("entries"), strict=True):
-                asks, entries = np.frombuffer(asks.as_py(), ENTRY), np.frombuffer(entries.as_py(), ENTRY)
+                asks, entries = _unpacked(asks.as_py()), _unpacked(entries.as_py())
                 met = _pair_rows(asks, entries, *earlier_at_words(asks, entries, percent, most))
                 yield from met.combine_chunks().to_batches()
 
@@ -299,8 +325,8 @@ def _further_pass(blocks: DataFrame, percent: int, most: int, bits: np.ndarray)
             .select("asks", "entries").mapInArrow(join, PAIR_SCHEMA))
 
 
-def _word_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The words of the sets in ``pairs``, a row per set. Texts without such a set are skipped."""
+def _set_facts(docs: DataFrame, pairs: DataFrame, fact: str, values: Callable[[Lines, np.ndarray], list]) -> DataFrame:
+    """``values`` of the sets in ``pairs``, a row per set. Texts without such a set are skipped."""
     bits = marks(pairs.select("a").union(pairs.select("b")), F.col("a"))
     places = marks(pairs.select("doc_a").union(pairs.select("doc_id")), F.col("doc_a"))
 
@@ -310,11 +336,36 @@ def _word_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for _, lines in _groups(batch.column("text")):
                 _, first = np.unique(lines.id, return_index=True)
                 chosen = first[marked(bits, lines.id[first])]
-                words = [lines.words[lines.starts[i]:lines.starts[i] + lines.sizes[i]].view(np.int64) for i in chosen]
                 yield pa.RecordBatch.from_arrays([pa.array(lines.id[chosen]), pa.array(
-                    words, pa.list_(pa.int64()))], ["id", "words"])
+                    values(lines, chosen), pa.list_(pa.int64()))], ["id", fact])
+
+    return docs.select("doc_id", "text").mapInArrow(read, f"id long, {fact} array<long>").dropDuplicates(["id"])
+
+
+def _words(lines: Lines, chosen: np.ndarray) -> list[np.ndarray]:
+    return [lines.words[lines.starts[i]:lines.starts[i] + lines.sizes[i]].view(np.int64) for i in chosen]
 
-    return docs.select("doc_id", "text").mapInArrow(read, "id long, words array<long>").dropDuplicates(["id"])
+
+def _wide_sketches(lines: Lines, chosen: np.ndarray) -> list[np.ndarray]:
+    """The size of each set, then ``WIDE`` times 64 parity bits that use other bits of the words than the index."""
+    cells = lines.plain >> np.uint64(6) & np.uint64(64 * WIDE - 1)
+    bits, word = np.uint64(1) << (cells & np.uint64(63)), cells >> np.uint64(6)
+    parts = [np.bitwise_xor.reduceat(np.where(word == i, bits, np.uint64(0)), lines.starts)[chosen].view(np.int64)
+             for i in range(WIDE)] if len(lines.starts) else []
+    return list(np.stack([lines.sizes[chosen].astype(np.int64), *parts], axis=1)) if parts else []
+
+
+def _near_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose wide sketches differ in no more bits than similar sets may differ in words.
+
+    Few of the pairs that met are similar. This drops most of the others before whole sets are moved.
+    """
+    sketches = _set_facts(docs, pairs, "sketch", _wide_sketches)
+    total = "(sketch_a[0] + sketch_b[0])"
+    differ = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(1, WIDE + 1))
+    return (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+            .where(f"{differ} <= {total} - 2 * (({percent} * {total} + {99 + percent}) div {100 + percent})")
+            .select(*pairs.columns))
 
 
 def _similar_to_earlier(docs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
@@ -324,7 +375,8 @@ def _similar_to_earlier(docs: DataFrame, index: DataFrame, percent: int) -> Data
     blocks = met.where("entries is not null").select("word", "part", "entries")
     while True:
         pairs = met.where("a is not null").groupBy("a", "b", "doc_id", "line").agg(F.min("doc_a").alias("doc_a"))
-        words = _word_sets(docs, met.where("a is not null"))
+        pairs = stored(_near_pairs(docs, pairs, percent), "near-lines")
+        words = _set_facts(docs, pairs, "words", _words)
         shared = F.size(F.array_intersect("words_a", "words_b"))
         similar = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
                    .where(100 * shared >= percent * (F.size("words_a") + F.size("words_b") - shared)))
@@ -343,24 +395,30 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Earlier means a smaller document id or, within a document, a smaller line number (from 0).
     """
     read = stored(docs.select("doc_id", "text").mapInArrow(_read_lines, LINE_SCHEMA), "lines")
-    lines = read.where("chunk is null").select("doc_id", "line", "size", "id", "check")
+    lines = read.where("chunk is null").select("doc_id", "line", "size", "id", "check", "again")
     sets = stored(lines.groupBy("id", "check").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size")),
+        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("size").alias("size")),
         "line-sets")
 
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     total, entries = sets.agg(F.sum("copies"), F.sum(F.col("copies") * prefix)).first()
-    heavy = sorted((x.id, *x.first) for x in sets.where(F.col("copies") * HEAVY_SHARE > (total or 0))
+    heavy = sorted((x.id, x.first) for x in sets.where(F.col("copies") * HEAVY_SHARE > (total or 0))
                    .where("copies > 1").select("id", "first").collect())
-    heavy = np.array(heavy, np.dtype([("id", "<i8"), ("doc_id", "<i8"), ("line", "<i4")]))
+    heavy = np.array(heavy, np.dtype([("id", "<i8"), ("doc_id", "<i8")]))
     parts = 1 + int(entries or 0) * ENTRY.itemsize // PART_BYTES
 
     index = _index(docs, _frequency_ranks(read), heavy, parts, percent)
     copies = (lines.join(sets.where("copies > 1").select("id", "check", "first"), ["id", "check"])
-              .where("struct(doc_id, line) != first").select("doc_id", "line"))
+              .where("again or doc_id != first").select("doc_id", "line"))
     return copies.unionByName(_similar_to_earlier(docs, index, percent))
 
 
+def _without(text: str, gone: list[int]) -> str:
+    """The text without the lines of these numbers."""
+    lines, gone = text.split("\n"), set(gone)
+    return "\n".join(line for i, line in enumerate(lines) if i not in gone)
+
+
 def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without repeated lines, with all their columns, and the number of lines removed.
 
@@ -379,10 +437,12 @@ def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
         return docs.mapInArrow(choose, docs.schema).select(F.struct("*").alias("row"))
 
-    lines = F.split("row.text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        return pa.array([text if lines is None else _without(text, lines)
+                         for text, lines in zip(texts.to_pylist(), gone.to_pylist(), strict=True)], pa.string())
+
+    text = without("row.text", "gone")
     cleaned = (with_lines_gone(True).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
                .select(F.col("row").withField("text", text).alias("row"),
                        F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed")))
