@@ -40,7 +40,7 @@ CHUNK = 1 << 14  # cells per row while the table is summed
 HEAVY_SHARE = 50_000  # a set on more than one line in so many is heavy, so there are at most that many
 PART_BYTES = 12 << 20  # index entries joined in one task
 BLOCK = 1 << 15  # index entries of one word that are kept together
-CANDIDATES = 1 << 20  # pairs of entries looked at together
+CANDIDATES = 1 << 18  # pairs of entries looked at together
 
 LINE_BYTES = 1 << 20  # of whole texts whose lines are handled together
 PARTNERS = 4  # earlier sets that a set meets at each word in the first pass
@@ -133,8 +133,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for row, lines in _groups(batch.column("text")):
-            np.add(counts, np.bincount((lines.hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS),
-                   out=counts, casting="unsafe")
+            np.add.at(counts, (lines.hashes & np.uint64(CELLS - 1)).astype(np.int64), np.uint32(1))
             n = len(lines.sizes)
             again = np.ones(n, bool)
             order = np.lexsort((lines.line, lines.id, lines.text))
@@ -413,8 +412,10 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return copies.unionByName(_similar_to_earlier(docs, index, percent))
 
 
-def _without(text: str, gone: list[int]) -> str:
-    """The text without the lines of these numbers."""
+def _without(text: str | None, gone: list[int] | None) -> str | None:
+    """The text without the lines of these numbers, if any."""
+    if gone is None or text is None:
+        return text
     lines, gone = text.split("\n"), set(gone)
     return "\n".join(line for i, line in enumerate(lines) if i not in gone)
 
@@ -439,8 +440,8 @@ def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        return pa.array([text if lines is None else _without(text, lines)
-                         for text, lines in zip(texts.to_pylist(), gone.to_pylist(), strict=True)], pa.string())
+        return pa.array((_without(text.as_py(), lines.as_py()) for text, lines in zip(texts, gone, strict=True)),
+                        pa.string(), size=len(texts))
 
     text = without("row.text", "gone")
     cleaned = (with_lines_gone(True).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
