@@ -25,6 +25,7 @@ from unfurl.llm.text import text_words
 TOPICS = 8
 TOPIC_CELLS = 1 << 10
 TOPIC_ROWS = 2000  # documents the topics are fitted to, taken by a hash of their id
+PROFILED = 512  # documents whose profiles are held at a time
 BROADCAST_CELLS = 1_000_000  # a larger table of cells is joined by a shuffle
 KEPT_TOKENS = 0.7  # share of all tokens that the mix should have
 FLATTENING = 0.7  # target shares are the present ones to this power: small sources gain, large ones lose
@@ -68,7 +69,7 @@ def measure(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     """Per document its source, language, topic and number of tokens (words)."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (x.slice(i, PROFILED) for x in batches for i in range(0, x.num_rows, PROFILED)):
             profiles, sizes = _profiles(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x) for x in ("doc_id", "source", "lang")),
