@@ -8,7 +8,7 @@ are joined through the words in their prefix:
 2. Sets that meet at a word are dropped if their sizes differ too much (length filter), if the words
    left after the shared one cannot make up the overlap (positional filter), or if their 64-bit
    parity sketches differ in more bits than they may differ in words.
-3. The Jaccard similarity of the rest is computed on the full sets.
+3. The rest is compared by wider sketches, and what remains by its Jaccard similarity on the full sets.
 
 A line goes as soon as one earlier line is similar, so a set first meets only a few of the earlier sets
 that pass the filters. Sets that had more of them, and none similar, meet more in another pass over the
@@ -391,7 +391,7 @@ def _similar_to_earlier(docs: DataFrame, index: DataFrame, percent: int) -> Data
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, line)`` of every line that is a copy of an earlier one.
 
-    Earlier means a smaller document id or, within a document, a smaller line number (from 0).
+    ``doc_id`` has to be unique. Earlier means a smaller document id or, within a document, a smaller line number (from 0).
     """
     read = stored(docs.select("doc_id", "text").mapInArrow(_read_lines, LINE_SCHEMA), "lines")
     lines = read.where("chunk is null").select("doc_id", "line", "size", "id", "check", "again")

@@ -6,7 +6,7 @@ layer, until nothing new comes out; a layer seen before is not handled again. Ev
 its characters come from, so a find is reported at its place in the original text.
 
 Escapes of escapes (``%252541``) are undone in one step. Compressed data of any size is unpacked and
-scanned in overlapping pieces, each a layer of its own.
+scanned in overlapping pieces, each a layer of its own; compressed data inside a piece is read up to its end.
 """
 
 from __future__ import annotations
