@@ -204,6 +204,14 @@ def test_personal_data_in_disguise(spark):
     assert (got[0][0].start, got[0][0].end) == (9, 36)
 
 
+def test_personal_data_learns_from_all_candidates(spark):
+    texts = ["call +1 222 555-0100 now", "order 12345678 is ready"] * 11_000  # the number is made up
+    candidates = spark.createDataFrame([(i, 5, float(i % 2), *[i % 2] * len(personal_data.FEATURES)) for i in range(len(texts))],
+                                       ["doc_id", "start", "label", *personal_data.FEATURES])
+    examples = personal_data._examples(candidates).collect()
+    assert len(examples) == 4 and sum(x.weight for x in examples) == len(texts)
+
+
 def test_secrets_in_nested_layers():
     secret = "password=Abcdefgh12345678"
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()

@@ -2,11 +2,11 @@
 
 Four rules find well-formed e-mail addresses, IP addresses, payment cards and phone numbers. Wide
 generators also propose anything that looks like a number or a disguised address, overlaps included.
-Gradient-boosted trees learn from a sample which of these are rule finds or would be without their
+Gradient-boosted trees learn from all of these which are rule finds or would be without their
 disguise, by their format and the text before them. They do not see the checks themselves (digit sums,
-ranges). Candidates are
-added to the finds if they score above a threshold that held its precision on a part of the sample
-kept apart.
+ranges). Candidates are added to the finds if they score above a threshold that held its precision on a
+third of the candidates, kept apart. Candidates with equal features are one weighted example, so the
+trees see the whole corpus without holding a row per candidate.
 
 All texts are handled by SQL functions. Positions count code points; ends are exclusive.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from unfurl.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_ROWS = 20_000  # candidates that the trees see at most, taken by a hash of their place
+BINS = 256  # values of a feature that the trees can tell apart
 PRECISION = 0.95  # that a threshold has to reach on the part kept apart
 CONTEXT = 24  # characters before a candidate that count as its context
 
@@ -104,6 +104,12 @@ def _scan(docs: DataFrame) -> DataFrame:
     return wide.select("doc_id", "base", F.concat(*candidates).alias("candidates"))
 
 
+def _examples(candidates: DataFrame) -> DataFrame:
+    """The different features and labels of all candidates, how often each occurs, and whether that part is kept apart."""
+    apart = (F.crc32(F.concat_ws(":", "doc_id", "start")) % 3 == 0).alias("apart")
+    return candidates.groupBy(*FEATURES, "label", apart).agg(F.count("*").cast("double").alias("weight"))
+
+
 def _added(scanned: DataFrame) -> DataFrame:
     """Candidates that the trees accept and no rule has found: ``doc_id`` and an array of spans."""
     candidates = (scanned.select("doc_id", "base", F.explode("candidates").alias("x")).select("doc_id", "base", "x.*")
@@ -111,29 +117,27 @@ def _added(scanned: DataFrame) -> DataFrame:
                   .withColumn("found", F.expr("exists(base, b -> b.start < end and b.end > start)"))
                   .withColumn("plain", F.expr(PLAIN)).withColumn("label", F.expr(f"double(found or {WELL_FORMED})"))
                   .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()}))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates)
-    sample = stored(rows.orderBy(F.xxhash64("doc_id", "start")).limit(SAMPLE_ROWS)
-                    .select("features", "label", (F.crc32(F.concat_ws(":", "doc_id", "start")) % 3 == 0).alias("apart")),
-                    "candidate-sample")
-    learn = sample.where("not apart")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    examples = vectors.transform(stored(_examples(candidates), "candidate-examples"))
+    learn = examples.where("not apart")
     none = scanned.select("doc_id", F.expr("cast(null as array<struct<kind: string, start: int, end: int>>) as added")).limit(0)
     if learn.select("label").distinct().count() < 2:
         return none
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(learn)
+    model = GBTClassifier(maxIter=10, maxDepth=3, maxBins=BINS, seed=1, weightCol="weight").fit(learn)
 
     def score(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("score", vector_to_array("probability")[1])
 
     threshold, right, all_rows = None, 0, 0
-    steps = (score(sample.where("apart")).groupBy(F.floor(F.col("score") * 100).alias("step"))
-             .agg(F.sum("label").alias("right"), F.count("*").alias("rows")).orderBy(F.desc("step")))
+    steps = (score(examples.where("apart")).groupBy(F.floor(F.col("score") * 100).alias("step"))
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("rows")).orderBy(F.desc("step")))
     for step in steps.collect():
         right, all_rows = right + step.right, all_rows + step.rows
         if right >= PRECISION * all_rows:
             threshold = step.step / 100
     if threshold is None:
         return none
-    return (score(rows.where("not found")).where(F.col("score") >= threshold).groupBy("doc_id")
+    return (score(vectors.transform(candidates.where("not found"))).where(F.col("score") >= threshold).groupBy("doc_id")
             .agg(F.collect_list(F.expr(f"struct({GUESS} as kind, start as start, end as end)")).alias("added")))
 
 
