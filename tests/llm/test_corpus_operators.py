@@ -298,6 +298,17 @@ def test_mix_meets_targets(spark):
     assert mixing.sample_mix(spark, docs, "").columns == docs.columns
 
 
+def test_topics_are_fitted_to_all_documents(spark):
+    docs = table(spark, [" ".join(WORDS[:20] if i % 100 else WORDS[200 + i % 7:230]) for i in range(4000)])
+    profiled = mixing.profiles(docs).cache()
+    centres = mixing.fit_topics(profiled)
+    sums = mixing._topic_sums(profiled, centres)
+    rare = sum(np.sqrt(1 / (30 - i % 7)) * (30 - i % 7) for i in range(0, 4000, 100))
+    assert np.isclose(sums.sum(), 3960 * np.sqrt(20) + rare, rtol=0.02)
+    filled = np.linalg.norm(sums, axis=1) > 0
+    assert np.allclose(sums[filled] / np.linalg.norm(sums[filled], axis=1, keepdims=True), centres[filled], atol=1e-3)
+
+
 def test_mix_rakes_every_source(spark):
     docs = table(spark, [" ".join(WORDS[:20 + i % 7]) for i in range(500)])
     docs = docs.withColumn("source", F.format_string("s%03d", "doc_id"))
