@@ -166,3 +166,10 @@ def test_run_totals(spark):
     report = spark.createDataFrame([(*x, 0, 1.0, None, "s") for x in rows], sync.REPORT_SCHEMA)
     got = {r.status: (r.entities, r.tables, r.rows_written) for r in sync.run_totals(report).collect()}
     assert got == {"ok": (1, 2, 5), "empty": (1, 0, 0), "failed": (1, 0, 0)}
+
+
+def test_export_of_wide_rows_keeps_files_small(spark, scratch):
+    df = spark.range(0, 200, numPartitions=2).select("id", F.repeat(F.lit("x\n"), 500).alias("body"))
+    count, files, written = export_capped(df, f"{scratch}/wide", file_bytes=20_000)
+    assert count == written == 200 and files >= 10
+    assert max(os.path.getsize(f"{scratch}/wide/{x}") for x in os.listdir(f"{scratch}/wide")) < 25_000
