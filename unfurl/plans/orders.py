@@ -253,17 +253,17 @@ def order_version_changes(spark: SparkSession, root: str) -> DataFrame:
 
     One shuffle on ``deal_id`` and no separate removal of landed copies: a copy shares its
     row's landing position, sits next to it in the deal's order and has the same state and
-    content, so it is only left out of the row count. The version comparison uses the exact
-    content struct.
+    content, so it is only left out of the row count. Versions are compared by a digest of their
+    content.
     """
     docs = landing.order_docs(spark, root, distinct=False)
-    content = common.content_columns(docs)
+    docs = docs.select("deal_id", "state", *common.VERSION, common.content_digest(docs).alias("_content"))
     w = Window.partitionBy("deal_id").orderBy(*common.VERSION)
     prev_state = F.lag("state").over(w)
     is_first = F.row_number().over(w) == 1
     prev_version = F.lag(F.struct(*[F.col(c) for c in common.VERSION])).over(w)
     with_change = docs.select("deal_id", "state", "run_date", "window_no", "pos",
-                              content.alias("_content"),
+                              "_content",
                               F.coalesce(prev_version == F.struct(*[F.col(c) for c in common.VERSION]),
                                          F.lit(False)).alias("_copy"),
                               F.when(is_first, F.lit(0))
@@ -294,8 +294,8 @@ def run_to_run_order_diff(spark: SparkSession, root: str) -> DataFrame:
     copies tie in the per-run pick, so they need no removal of their own.
     """
     docs = landing.order_docs(spark, root, distinct=False)
-    view = first_per_key(docs, ["filial_id", "run_date", "deal_id"], ["window_no", "pos"])
-    view = view.select("filial_id", "run_date", "deal_id", common.content_columns(docs).alias("_content"))
+    rows = docs.select("filial_id", "run_date", "deal_id", "window_no", "pos", common.content_digest(docs).alias("_content"))
+    view = first_per_key(rows, ["filial_id", "run_date", "deal_id"], ["window_no", "pos"])
     runs = docs.select("filial_id", "run_date").distinct()
     rw = Window.partitionBy("filial_id").orderBy("run_date")
     runs = runs.select("filial_id", "run_date", F.lag("run_date").over(rw).alias("prev_run_date"),
