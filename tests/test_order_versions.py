@@ -2,9 +2,9 @@
 
 import pytest
 
-from unfurl.plans import common, orders
+from unfurl.plans import common, models, orders
 
-JOBS = [orders.run_to_run_order_diff, orders.order_version_changes]
+JOBS = [orders.run_to_run_order_diff, orders.order_version_changes, models.cancel_features]
 
 
 def _exchanges(node):

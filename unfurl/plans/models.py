@@ -36,11 +36,10 @@ def _norm_state(c) -> F.Column:
 def cancel_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per order: features of its first landing, its current state, label and whether it
     is still open. Two shuffles on ``deal_id`` (first and current version) and one join on it."""
-    first = common.first_landings(spark, root)
     cur = common.current_orders(spark, root).select("deal_id", F.col("state").alias("current_state"))
     deal_day = parse_day_first("deal_date").cast("date")
-    feats = first.select(
-        "deal_id", "filial_id",
+    feats = common.first_landings(
+        spark, root, "filial_id",
         _norm_state("state").alias("first_state"),
         F.coalesce("currency_code", F.lit("none")).alias("currency_code"),
         F.coalesce(F.col("price_type_id").cast("string"), F.lit("none")).alias("price_type"),
@@ -52,7 +51,7 @@ def cancel_features(spark: SparkSession, root: str) -> DataFrame:
         F.col("delivery_date").isNotNull().cast("double").alias("has_delivery"),
         F.coalesce(F.greatest(F.datediff("run_date", deal_day), F.lit(0)), F.lit(-1))
         .cast("double").alias("lag_days"),
-        F.coalesce(F.dayofweek(deal_day), F.lit(0)).cast("double").alias("weekday"))
+        F.coalesce(F.dayofweek(deal_day), F.lit(0)).cast("double").alias("weekday")).drop(*common.VERSION)
     joined = feats.join(cur, "deal_id")
     now = F.upper(F.col("current_state"))
     return (joined.withColumn("label", (now == "C").cast("double"))
