@@ -2,9 +2,9 @@
 
 import pytest
 
-from unfurl.plans import common, models, orders
+from unfurl.plans import common, entities, models, orders
 
-JOBS = [orders.run_to_run_order_diff, orders.order_version_changes, models.cancel_features]
+JOBS = [orders.run_to_run_order_diff, orders.order_version_changes, models.cancel_features, entities.customer_receivables]
 
 
 def _exchanges(node):

@@ -62,9 +62,11 @@ def cashin_by_payment_kind(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_receivables(spark: SparkSession, root: str, currency: str = "UZS") -> DataFrame:
     """What active orders billed against what active receipts paid, per branch and customer."""
-    orders = common.current_orders(spark, root).filter(is_active("state") & (F.col("currency_code") == currency))
+    orders = common.current_orders(spark, root, "state", "currency_code", "filial_id", "person_id",
+                                   common.lines_cents().alias("cents"))
+    orders = orders.filter(is_active("state") & (F.col("currency_code") == currency))
     billed = (orders.filter(F.col("person_id").isNotNull()).groupBy("filial_id", "person_id")
-              .agg(F.sum(common.lines_cents()).cast("bigint").alias("billed_cents")))
+              .agg(F.sum("cents").cast("bigint").alias("billed_cents")))
     cash = current_records(spark, root, "cashin", "cashin_id", CASHIN).filter(
         is_active("r.state") & (F.col("r.currency_code") == currency) & F.col("r.person_id").isNotNull())
     paid = (cash.groupBy("filial_id", F.col("r.person_id").alias("person_id"))
@@ -78,7 +80,8 @@ def customer_receivables(spark: SparkSession, root: str, currency: str = "UZS")
 
 def return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Returned against ordered quantity per product over current active orders and returns."""
-    lines = common.order_lines(common.current_orders(spark, root).filter(is_active("state")), [])
+    orders = common.current_orders(spark, root, "state", common.lines_with("product_id", "quantity"))
+    lines = common.order_lines(orders.filter(is_active("state")), [])
     ordered = (lines.filter(F.col("product_id").isNotNull()).groupBy("product_id")
                .agg(F.sum("quantity").alias("ordered_qty")))
     rets = current_records(spark, root, "return", "return_id", RETURN).filter(is_active("r.state"))
