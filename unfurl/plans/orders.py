@@ -62,16 +62,16 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str, rsd: floa
             .agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("approx_customers")))
 
 
-def _current_active_lines(spark: SparkSession, root: str, carry: list[str]) -> DataFrame:
-    cur = common.current_orders(spark, root).filter(is_active("state"))
-    return common.order_lines(cur, carry)
+def _current_active_lines(spark: SparkSession, root: str, carry: list[str], *fields: str) -> DataFrame:
+    cur = common.current_orders(spark, root, "state", *[c for c in carry if c != "deal_id"], common.lines_with(*fields))
+    return common.order_lines(cur.filter(is_active("state")), carry)
 
 
 def approx_line_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 100000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of line amounts per currency (Greenwald-Khanna
     sketches merged map-side), with the exact line count."""
     qs = [0.5, 0.9, 0.99]
-    lines = _current_active_lines(spark, root, ["currency_code"]).filter(F.col("amount").isNotNull())
+    lines = _current_active_lines(spark, root, ["currency_code"], "amount").filter(F.col("amount").isNotNull())
     agg = lines.groupBy("currency_code").agg(
         F.percentile_approx("amount", qs, accuracy).alias("_q"), F.count(F.lit(1)).alias("n_lines"))
     return agg.select("currency_code",
@@ -83,7 +83,7 @@ def approx_line_amount_quantiles(spark: SparkSession, root: str, accuracy: int =
 def approx_top_products(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Best sellers by number of order lines. Counting per product is a map-side combined
     aggregate, cheap enough to be exact, so the top ``k`` carries no estimation error."""
-    lines = _current_active_lines(spark, root, []).filter(F.col("product_id").isNotNull())
+    lines = _current_active_lines(spark, root, [], "product_id").filter(F.col("product_id").isNotNull())
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("approx_lines"))
     return counts.orderBy(F.col("approx_lines").desc(), F.col("product_id").asc()).limit(k)
 
@@ -221,31 +221,32 @@ def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per sales manager: current orders, active ones, their share and active line amount."""
-    cur = common.current_orders(spark, root)
+    cur = common.current_orders(spark, root, "sales_manager_id", "state", common.lines_cents().alias("cents"))
     active = is_active("state")
     agg = cur.groupBy("sales_manager_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_if(active).alias("n_active"),
-        F.coalesce(F.sum(F.when(active, common.lines_cents())), F.lit(0)).cast("bigint").alias("active_cents"))
+        F.coalesce(F.sum(F.when(active, F.col("cents"))), F.lit(0)).cast("bigint").alias("active_cents"))
     return agg.select("sales_manager_id", "n_orders", "n_active",
                       (F.col("n_active") / F.col("n_orders")).alias("active_share"), "active_cents")
 
 
 def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Current orders whose stated total differs from the sum of their lines (or is missing)."""
-    cur = common.current_orders(spark, root)
-    out = cur.select("deal_id", "filial_id", to_cents("total_amount").alias("stated_cents"),
-                     common.lines_cents().alias("lines_cents"))
+    cur = common.current_orders(spark, root, "filial_id", to_cents("total_amount").alias("stated_cents"),
+                                common.lines_cents().alias("lines_cents"))
+    out = cur.select("deal_id", "filial_id", "stated_cents", "lines_cents")
     return out.filter(F.col("stated_cents").isNull() | (F.col("stated_cents") != F.col("lines_cents")))
 
 
 def order_value_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Current active orders per month of order date and currency: orders, lines, amount."""
-    cur = common.current_orders(spark, root).filter(is_active("state"))
+    cur = common.current_orders(spark, root, "state", "deal_date", "currency_code", common.line_count().alias("lines"),
+                                common.lines_cents().alias("cents")).filter(is_active("state"))
     return (cur.groupBy(_month("deal_date").alias("month"), "currency_code")
             .agg(F.count(F.lit(1)).alias("order_count"),
-                 F.sum(common.line_count()).cast("bigint").alias("line_count"),
-                 F.sum(common.lines_cents()).cast("bigint").alias("amount_cents")))
+                 F.sum("lines").cast("bigint").alias("line_count"),
+                 F.sum("cents").cast("bigint").alias("amount_cents")))
 
 
 def order_version_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -329,7 +330,7 @@ def run_to_run_order_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Sold quantity, amount and order count per product and currency over current active orders."""
-    lines = _current_active_lines(spark, root, ["deal_id", "currency_code"])
+    lines = _current_active_lines(spark, root, ["deal_id", "currency_code"], "product_id", "quantity", "amount")
     return lines.groupBy("product_id", "currency_code").agg(
         F.count_distinct("deal_id").alias("n_orders"), F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").alias("quantity"), sum_cents("amount").alias("amount_cents"))
@@ -338,10 +339,10 @@ def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
 def top_customers_by_amount(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` customers per currency by active order amount; the rank filter plans as a window
     group limit, so each map task forwards at most ``k`` rows per currency."""
-    cur = (common.current_orders(spark, root)
+    cur = (common.current_orders(spark, root, "state", "person_id", "currency_code", common.lines_cents().alias("cents"))
            .filter(is_active("state") & F.col("person_id").isNotNull() & F.col("currency_code").isNotNull()))
     per = cur.groupBy("currency_code", "person_id").agg(
-        F.sum(common.lines_cents()).cast("bigint").alias("amount_cents"),
+        F.sum("cents").cast("bigint").alias("amount_cents"),
         F.count(F.lit(1)).alias("n_orders"))
     w = Window.partitionBy("currency_code").orderBy(F.col("amount_cents").desc(), F.col("person_id").asc())
     ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
