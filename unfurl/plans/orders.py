@@ -123,7 +123,8 @@ def null_share_table(df: DataFrame) -> DataFrame:
 
 def null_profile_orders(spark: SparkSession, root: str) -> DataFrame:
     """Null count and share of every top-level column of the distinct landed order records."""
-    return null_share_table(landing.order_docs(spark, root))
+    docs = landing.order_docs(spark, root, distinct=False)
+    return null_share_table(common.null_marks(docs, landing.ORDER_DOC_SLOT).dropDuplicates(list(landing.ORDER_DOC_SLOT)))
 
 
 def drop_sparse_order_columns(spark: SparkSession, root: str, threshold: float = 0.99) -> DataFrame:
