@@ -4,7 +4,9 @@ import pytest
 
 from unfurl.plans import common, entities, models, orders
 
-JOBS = [orders.run_to_run_order_diff, orders.order_version_changes, models.cancel_features, entities.customer_receivables, orders.order_value_by_month, orders.manager_performance, orders.order_total_mismatch, orders.top_customers_by_amount, orders.null_profile_orders]
+JOBS = [orders.run_to_run_order_diff, orders.window_boundary_duplicates, orders.null_profile_orders, orders.order_version_changes,
+        orders.order_value_by_month, orders.manager_performance, orders.order_total_mismatch, orders.top_customers_by_amount,
+        entities.customer_receivables, models.cancel_features]
 
 
 def _exchanges(node):

@@ -353,7 +353,7 @@ def top_customers_by_amount(spark: SparkSession, root: str, k: int = 10) -> Data
 def window_boundary_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Orders returned in both windows of one run, and whether the first copies agree."""
     docs = landing.order_docs(spark, root, distinct=False)
-    content = common.content_columns(docs, exclude=("window_no", "pos"))
+    content = common.content_digest(docs, exclude=("window_no", "pos"))
     w1, w2 = F.col("window_no") == 1, F.col("window_no") == 2
     agg = (docs.select("filial_id", "run_date", "deal_id", "window_no", "pos", content.alias("_c"))
            .groupBy("filial_id", "run_date", "deal_id")
