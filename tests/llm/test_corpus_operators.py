@@ -10,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from unfurl.llm import (
     personal_data,
     quality,
     secrets,
+    tables,
     vector_search,
 )
 
@@ -287,6 +289,24 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= 1.1 * sum(x.length for x in rows) / 64 + 1
 
 
+def test_stored_texts_reach_python_in_small_batches(spark):
+    before = spark.conf.get(tables.BATCH_SETTING)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("text "), 2000).alias("text"))
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    sizes = [x.size for x in tables.stored(texts.mapInArrow(measure, "size long"), "sizes").collect()]
+    assert sum(sizes) > 40e6 and max(sizes) < 1.1 * tables.BATCH_BYTES
+    assert spark.conf.get(tables.BATCH_SETTING) == before
+
+
+def test_mix_sends_its_chances_without_python(spark, capsys):
+    mixing.mix_documents(table(spark, [" ".join(WORDS[:20])] * 9)).explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     docs = table(spark, [None, "", *(" ".join(rng.choices(WORDS, k=30)) for _ in range(400))])

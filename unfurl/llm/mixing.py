@@ -181,9 +181,9 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     measured = stored(measure(profiled, fit_topics(profiled)), "measured")
     cells = measured.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
     cells["probability"] = rake(cells, targets or flattened_targets(cells), kept)
-    chances = docs.sparkSession.createDataFrame(
-        list(zip(*(_values(cells[x]) for x in MARGINS), cells["probability"].tolist(), strict=True)),
-        "source string, lang string, topic string, probability double")
+    chances = docs.sparkSession.createDataFrame(pa.table(  # Arrow data needs no Python workers
+        [*(pa.array(_values(cells[x]), pa.string()) for x in MARGINS), pa.array(cells["probability"].to_numpy())],
+        [*MARGINS, "probability"]))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 53)) / float(1 << 53)
     if len(cells) <= BROADCAST_CELLS:
         chances = F.broadcast(chances)

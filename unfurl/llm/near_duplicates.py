@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.llm.components import connected_components
-from unfurl.llm.tables import marked, marks, stored
+from unfurl.llm.tables import marked, marks, release_memory, stored
 from unfurl.llm.text import mix, shingles, text_words
 
 BANDS, BAND_HASHES = 20, 4
@@ -61,6 +61,7 @@ def least_matches(percent: int = PERCENT, miss: float = MISS) -> dict[int, int]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         sizes, high, low, signatures = [], [], [], []
         for words in text_words(batch.column("text")):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unfurl.llm.tables import stored
+from unfurl.llm.tables import release_memory, stored
 from unfurl.llm.tokens import WordTokenizer, tokenizer_json
 
 CAPACITY = 4096
@@ -36,6 +36,7 @@ def document_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: st
     definition, end = tokenizer_json(tokenizer_dir), np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         tokenizer = WordTokenizer.shared(definition)
         for batch in batches:
             rows, pieces = [], []
