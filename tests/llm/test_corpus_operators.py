@@ -127,6 +127,19 @@ def test_line_dedup_of_many_near_copies(spark, monkeypatch):
     assert [got[i] for i in range(len(lines))] == wanted
 
 
+def test_line_dedup_of_few_and_of_many_documents(spark, monkeypatch, capsys):
+    rng = random.Random(11)
+    texts = ["\n".join(" ".join(edited(rng, WORDS[30 * x:30 * x + 30], 2)) for x in rng.choices(range(12), k=4)) for _ in range(40)]
+    few = line_dedup.dedup_lines(table(spark, texts))
+    few.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "MapInArrow" not in plan
+    monkeypatch.setattr(line_dedup, "FEW", 0)
+    many = line_dedup.dedup_lines(table(spark, texts))
+    assert {tuple(x) for x in few.collect()} == {tuple(x) for x in many.collect()}
+    assert few.where("lines_removed > 0").count() > 20
+
+
 def test_line_dedup_deals_out_frequent_words(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 40, raising=False)
     docs = table(spark, [f"a b c d e f g h i {x}" for x in WORDS])

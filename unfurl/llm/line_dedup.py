@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unfurl.llm.tables import marked, marks, stored
+from unfurl.llm.tables import marked, marks, only, release_memory, stored
 from unfurl.llm.text import mix, text_buffer, word_hashes
 
 PERCENT = 80  # least Jaccard similarity of two lines that count as copies
@@ -47,6 +47,7 @@ PARTNERS = 4  # earlier sets that a set meets at each word in the first pass
 MORE = 16  # times as many in each further pass
 WIDE = 8  # longs of a wide sketch
 SINGLE = 6  # rank of a cell that counted one word only
+FEW = 1 << 19  # documents about which every task can be told; facts on more are joined by a shuffle
 
 ENTRY = np.dtype([("word", "<u4"), ("position", "<u2"), ("size", "<i4"), ("id", "<i8"), ("sketch", "<u8"),
                   ("doc_id", "<i8"), ("line", "<i4"), ("cut", "?")])
@@ -129,6 +130,7 @@ LINE_SCHEMA = "doc_id long, line int, size int, id long, check long, again boole
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per line and whether its text had the same set before, then this task's word counts as rows of ``CHUNK`` cells."""
+    release_memory()
     counts = np.zeros(CELLS, np.uint32)
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -327,11 +329,16 @@ def _further_pass(blocks: DataFrame, percent: int, most: int, bits: np.ndarray)
 def _set_facts(docs: DataFrame, pairs: DataFrame, fact: str, values: Callable[[Lines, np.ndarray], list]) -> DataFrame:
     """``values`` of the sets in ``pairs``, a row per set. Texts without such a set are skipped."""
     bits = marks(pairs.select("a").union(pairs.select("b")), F.col("a"))
-    places = marks(pairs.select("doc_a").union(pairs.select("doc_id")), F.col("doc_a"))
+    ids, places = pairs.select("doc_a").union(pairs.select("doc_id")).distinct(), None
+    if ids.count() <= FEW:
+        docs = only(docs, F.broadcast(ids))
+    else:
+        places = marks(ids, F.col("doc_a"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(marked(places, batch.column("doc_id").to_numpy())))
+            if places is not None:
+                batch = batch.filter(pa.array(marked(places, batch.column("doc_id").to_numpy())))
             for _, lines in _groups(batch.column("text")):
                 _, first = np.unique(lines.id, return_index=True)
                 chosen = first[marked(bits, lines.id[first])]
@@ -373,7 +380,8 @@ def _similar_to_earlier(docs: DataFrame, index: DataFrame, percent: int) -> Data
     met = stored(_first_pass(index, percent), "line-pairs")
     blocks = met.where("entries is not null").select("word", "part", "entries")
     while True:
-        pairs = met.where("a is not null").groupBy("a", "b", "doc_id", "line").agg(F.min("doc_a").alias("doc_a"))
+        pairs = stored(met.where("a is not null").groupBy("a", "b", "doc_id", "line").agg(F.min("doc_a").alias("doc_a")),
+                       "met-lines")
         pairs = stored(_near_pairs(docs, pairs, percent), "near-lines")
         words = _set_facts(docs, pairs, "words", _words)
         shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -412,6 +420,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return copies.unionByName(_similar_to_earlier(docs, index, percent))
 
 
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents in ``rows`` without the lines that ``gone`` lists for them."""
+    # The lines are a column of their own so that a text is split once, not once a line.
+    lines = F.when(F.col("gone").isNotNull(), F.split("row.text", "\n", -1))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return (rows.join(gone, F.col("row.doc_id") == F.col("doc_id"), "left").withColumn("lines", lines)
+            .select(F.col("row").withField("text", text).alias("row"),
+                    F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed")))
+
+
 def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without repeated lines, with all their columns, and the number of lines removed.
 
@@ -419,6 +439,8 @@ def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     newline. Lines without words always stay; null texts stay null.
     """
     gone = stored(repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    if gone.count() <= FEW:
+        return _without(docs.select(F.struct("*").alias("row")), F.broadcast(gone))
     bits = marks(gone, F.col("doc_id"))
 
     def with_lines_gone(some: bool) -> DataFrame:
@@ -430,14 +452,7 @@ def dedup_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
         return docs.mapInArrow(choose, docs.schema).select(F.struct("*").alias("row"))
 
-    lines = F.split("row.text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    cleaned = (with_lines_gone(True).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
-               .select(F.col("row").withField("text", text).alias("row"),
-                       F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed")))
-    return cleaned.unionByName(with_lines_gone(False).withColumn("lines_removed", F.lit(0)))
+    return _without(with_lines_gone(True), gone).unionByName(with_lines_gone(False).withColumn("lines_removed", F.lit(0)))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
